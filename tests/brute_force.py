@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections import Counter
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -277,3 +278,86 @@ def batches_of(source_dir, source):
     for r in rows:
         by.setdefault(r["batch_no"], []).append(r)
     return by
+
+
+KEYS = {
+    "hk_customer": ("cust_no",),
+    "hk_order": ("order_id",),
+    "hk_product": ("product_code",),
+    "hk_account": ("account_no",),
+    "hk_order_customer": ("order_id", "cust_no"),
+    "hk_order_line": ("order_id", "line_no", "product_code"),
+    "hk_account_customer": ("account_no", "cust_no"),
+}
+
+# name: (kind, sources, key, carried or payload, hashdiff, member)
+SPECS = {
+    "customer_hub": ("hub", ["crm.customer", "erp.account"], "hk_customer", ["cust_no"]),
+    "order_hub": ("hub", ["shop.order", "shop.order_line"], "hk_order", ["order_id"]),
+    "product_hub": ("hub", ["pim.product", "shop.order_line"], "hk_product", ["product_code"]),
+    "account_hub": ("hub", ["erp.account"], "hk_account", ["account_no"]),
+    "order_customer_link": ("hub", ["shop.order"], "hk_order_customer", ["hk_order", "hk_customer"]),
+    "order_line_link": ("hub", ["shop.order_line"], "hk_order_line", ["hk_order", "hk_product"]),
+    "account_customer_link": ("hub", ["erp.account"], "hk_account_customer", ["hk_account", "hk_customer"]),
+    "customer_sat_history": ("sat", ["crm.customer"], "hk_customer",
+                             ["full_name", "email", "segment", "credit_limit", "birth_date"], "hd_customer"),
+    "order_status_sat_history": ("sat", ["shop.order"], "hk_order", ["status", "total_amount", "currency"], "hd_order"),
+    "order_line_sat_history": ("sat", ["shop.order_line"], "hk_order_line",
+                               ["quantity", "unit_price", "discount_pct"], "hd_order_line"),
+    "product_sat_history": ("sat", ["pim.product"], "hk_product",
+                            ["product_name", "brand", "category", "unit_price", "weight_kg", "active"], "hd_product"),
+    "account_sat_history": ("sat", ["erp.account"], "hk_account",
+                            ["currency", "payment_terms", "blocked", "balance"], "hd_account"),
+    "phone_msat_history": ("msat", ["crm.phone"], "hk_customer", ["phone"], "hd_phone", "phone_type"),
+    "customer_esat_history": ("esat", ["crm.customer", "erp.account"], "hk_customer"),
+    "order_esat_history": ("esat", ["shop.order"], "hk_order"),
+    "order_customer_link_esat_history": ("esat", ["shop.order"], "hk_order_customer"),
+    "order_line_link_esat_history": ("esat", ["shop.order_line"], "hk_order_line"),
+    "product_esat_history": ("esat", ["pim.product"], "hk_product"),
+    "account_esat_history": ("esat", ["erp.account"], "hk_account"),
+    "account_customer_link_esat_history": ("esat", ["erp.account"], "hk_account_customer"),
+}
+
+
+def replay_rows(source_dir, name, mark=True, clocks=None):
+    spec = SPECS[name]
+    kind, sources, hk = spec[0], spec[1], spec[2]
+    needed = {hk: KEYS[hk]}
+    if kind == "hub":
+        for c in spec[3]:
+            if c.startswith("hk_"):
+                needed[c] = KEYS[c]
+    lg = log(source_dir)
+    per_source = {s: batches_of(source_dir, s) for s in sources}
+    stored, history = {}, []
+    cols = None
+    loads = {}
+    for b in range(1, 9):
+        if kind == "msat" and any(lg[(b, s)]["status"] != "complete" for s in sources):
+            continue
+        stages = []
+        for s in sources:
+            stages += stage(per_source[s].get(b, []), needed)
+        now = clocks[b] if clocks else lg[(b, sources[0])]["loaded_at"]
+        first = b == 1
+        if kind == "hub":
+            added = hub_load(stored, stages, hk, spec[3])
+            cols = [hk, *spec[3], "last_updated", "dv_source"]
+        elif kind == "sat":
+            added = sat_load(history, stages, hk, spec[4], spec[3], first, mark)
+            cols = [hk, spec[4], "last_updated", "dv_source", *spec[3]]
+        elif kind == "msat":
+            added = msat_load(history, stages, hk, spec[5], spec[4], spec[3], first, now)
+            cols = [hk, spec[5], spec[4], "last_updated", "dv_source", *spec[3], "is_deleted"]
+        else:
+            added = esat_load(history, stages, hk, first, now)
+            cols = [hk, "last_updated", "dv_source", "start_date", "end_date", "is_deleted"]
+        for r in added:
+            loads[id(r)] = b
+    rows = list(stored.values()) if kind == "hub" else history
+    return [dict(r, _load=loads[id(r)]) for r in rows], cols
+
+
+def replay(source_dir, name, mark=True):
+    rows, cols = replay_rows(source_dir, name, mark)
+    return Counter(tuple(r.get(c) for c in cols) for r in rows), cols

@@ -70,12 +70,20 @@ def high_water_mark(existing: DataFrame, config: VaultConfig = DEFAULT) -> Colum
 
 
 def apply_high_water_mark(
-    staged: DataFrame, existing: DataFrame, config: VaultConfig = DEFAULT
+    staged: DataFrame,
+    existing: DataFrame,
+    config: VaultConfig = DEFAULT,
+    mark: Column | None = None,
 ) -> DataFrame:
-    """Drop staged rows not later than the target's newest row; no mark filters nothing."""
+    """Drop staged rows not later than the target's newest row; no mark filters nothing.
+
+    ``mark`` may be given when it is known without reading the target (for
+    example from load statistics); as a literal it is also pushed down to the
+    scan of the extract.
+    """
     floor = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
-    mark = F.coalesce(high_water_mark(existing, config), floor)
-    return staged.filter(F.col(config.ldts) > mark)
+    mark = high_water_mark(existing, config) if mark is None else mark
+    return staged.filter(F.col(config.ldts) > F.coalesce(mark, floor))
 
 
 def latest_versions(
@@ -131,11 +139,14 @@ def sat(
     check_unique: bool = False,
     config: VaultConfig = DEFAULT,
     hashdiff_columns: Mapping[str, Column] | None = None,
+    mark: Column | None = None,
 ) -> DataFrame:
     """Rows to append to a satellite for one staged batch.
 
     ``existing`` is the stored satellite, or None for a first load. An
-    ``existing`` that is empty behaves as a first load.
+    ``existing`` that is empty behaves as a first load. ``mark`` is the
+    target's newest load time when already known; otherwise it is computed
+    from ``existing``.
     """
     staged = with_hashdiff(
         stage, hk, payload, hashdiff_name, case_sensitive, exclude, config, hashdiff_columns
@@ -149,7 +160,7 @@ def sat(
 
     mark_on = config.high_water_mark if high_water_mark_on is None else high_water_mark_on
     if mark_on:
-        staged = apply_high_water_mark(staged, existing, config)
+        staged = apply_high_water_mark(staged, existing, config, mark)
 
     stored = existing.select(hk, hashdiff_name, config.ldts, config.source)
     stored = stored.join(staged.select(hk).distinct(), on=hk, how="left_semi")

@@ -2,9 +2,9 @@
 
 A load of batch ``b`` into target ``t`` stages the batch's extracts, reads
 ``t``'s stored rows, computes the rows to append and commits them as
-``t``'s load ``b`` (see ``VaultStore``). Batches load strictly in order, and
-the targets of one batch load in parallel: effectivity satellites never read
-hubs or links, so no target of a batch depends on another.
+``t``'s load ``b`` (see ``VaultStore``). Each target loads its batches
+strictly in order, and targets load in parallel: effectivity satellites
+never read hubs or links, so no target depends on another.
 
 Because every committed load is recorded by its folder, a stopped run
 restarts where it stopped: committed loads are skipped, never re-applied,
@@ -15,9 +15,11 @@ read as mass deletion. Deletions are dated with the batch's ``loaded_at``.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,9 @@ from vaultline.sources.extracts import (
 from vaultline.sources.store import Committed, VaultStore
 
 
+T_ = TypeVar("T_")
+
+
 class OutOfOrderLoad(RuntimeError):
     """A batch was offered to a target before the batches preceding it."""
 
@@ -119,15 +124,37 @@ def load_target(
     else:
         clock = timestamp_literal(as_of or clock_of(target, batch_no, catalog))
     stages = stages_of(vault, target, batch_no)
-    delta = rows_to_append(target, stages, existing, clock, vault.config, batch_no)
-    return store.append(target.name, batch_no, delta, gen)
+    mark = known_mark(store, target, existing, vault.config, gen)
+    delta = rows_to_append(target, stages, existing, clock, vault.config, batch_no, mark)
+    return store.append(target.name, batch_no, delta, gen, max_columns=[vault.config.ldts])
 
 
-def _parallel(vault: Vault, jobs: Iterable[Callable[[], Committed | None]]) -> list[Committed]:
+def known_mark(store: VaultStore, target: Target, existing, config: VaultConfig, gen=None):
+    """A satellite's high-water mark from load statistics, as a literal; None to compute it."""
+    if target.kind != "sat" or not target.high_water_mark or existing is None:
+        return None
+    try:
+        value = store.max_value(target.name, config.ldts, gen)
+    except LookupError:
+        return None
+    return None if value is None else timestamp_literal(value)
+
+
+def in_parallel(jobs: Iterable[Callable[[], T_]], parallelism: int = 8) -> list[T_]:
+    """Run independent Spark actions from a pool of driver threads; results in job order.
+
+    Spark schedules jobs from several threads concurrently, so small loads of
+    different targets overlap instead of queueing behind each other.
+    """
     jobs = list(jobs)
-    with ThreadPoolExecutor(max_workers=max(1, min(vault.parallelism, len(jobs)))) as pool:
-        results = list(pool.map(lambda job: job(), jobs))
-    return [r for r in results if r is not None]
+    if not jobs:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+        return list(pool.map(lambda job: job(), jobs))
+
+
+def _parallel(vault: Vault, jobs: Iterable[Callable[[], Committed | None]]) -> list[Committed]:
+    return [r for r in in_parallel(jobs, vault.parallelism) if r is not None]
 
 
 def check_intake(vault: Vault) -> None:
@@ -145,33 +172,40 @@ def run(
 ) -> list[Committed]:
     """Load every batch (up to ``upto``) in order into every target.
 
+    Each target loads its batches strictly in order; different targets are
+    independent (no loader reads another target), so their chains run
+    concurrently and a slow target never holds back the others.
+
     Restartable: loads committed by an earlier run are skipped. ``stop_after``
-    ends the run with ``LoadStopped`` after that many new loads, for
-    maintenance windows.
+    ends the run with ``LoadStopped`` once that many new loads have been
+    committed, for maintenance windows.
     """
     catalog = vault.catalog()
     check_intake(vault)
-    results: list[Committed] = []
-    applied = 0
-    for b in vault.batches(catalog):
-        if upto is not None and b > upto:
-            break
-        jobs = [
-            (lambda t=t: load_target(vault, t, b, catalog, (gen or {}).get(t.name)))
-            for t in vault.targets
-        ]
-        if stop_after is not None:
-            pending = [j for j, t in zip(jobs, vault.targets)
-                       if b not in vault.store.loads(t.name, (gen or {}).get(t.name))]
-            room = stop_after - applied
-            if len(pending) > room:
-                done = _parallel(vault, pending[:room])
-                results += done
-                raise LoadStopped(f"stopped in batch {b} after {stop_after} loads")
-        batch_results = _parallel(vault, jobs)
-        applied += sum(1 for r in batch_results if r.applied)
-        results += batch_results
-    return results
+    batches = [b for b in vault.batches(catalog) if upto is None or b <= upto]
+    budget = [stop_after]
+    lock = threading.Lock()
+    stopped = threading.Event()
+
+    def chain(t: Target) -> list[Committed]:
+        g = (gen or {}).get(t.name)
+        out = []
+        for b in batches:
+            if skipped(t, b, catalog):
+                continue
+            if stop_after is not None and b not in vault.store.loads(t.name, g):
+                with lock:
+                    if budget[0] <= 0:
+                        stopped.set()
+                        return out
+                    budget[0] -= 1
+            out.append(load_target(vault, t, b, catalog, g))
+        return out
+
+    results = in_parallel([(lambda t=t: chain(t)) for t in vault.targets], vault.parallelism)
+    if stopped.is_set():
+        raise LoadStopped(f"stopped after {stop_after} loads")
+    return sorted((c for cs in results for c in cs), key=lambda c: (c.batch_no, c.target))
 
 
 def next_batch(vault: Vault, catalog=None) -> int | None:
@@ -213,8 +247,7 @@ def rerun_counts(vault: Vault, batch_no: int) -> DataFrame:
         delta = rows_to_append(t, stages_of(vault, t, batch_no), existing, clock, vault.config, batch_no)
         return (t.name, delta.count())
 
-    with ThreadPoolExecutor(max_workers=vault.parallelism) as pool:
-        rows = list(pool.map(count, vault.targets))
+    rows = in_parallel([(lambda t=t: count(t)) for t in vault.targets], vault.parallelism)
     return vault.spark.createDataFrame(rows, "target string, rows_appended bigint")
 
 
@@ -276,6 +309,7 @@ def load_in_order(
             continue
         existing = store.read(target.name)
         as_of = wall_clock() if clock is None else timestamp_literal(clock)
-        delta = rows_to_append(target, list(stages), existing, as_of, config, number)
-        results.append(store.append(target.name, number, delta))
+        mark = known_mark(store, target, existing, config)
+        delta = rows_to_append(target, list(stages), existing, as_of, config, number, mark)
+        results.append(store.append(target.name, number, delta, max_columns=[config.ldts]))
     return results

@@ -82,8 +82,12 @@ def rows_to_append(
     as_of: Column,
     config: VaultConfig = DEFAULT,
     batch_no: int | None = None,
+    mark: Column | None = None,
 ) -> DataFrame:
-    """The loader of ``target`` applied to one batch's stages."""
+    """The loader of ``target`` applied to one batch's stages.
+
+    ``mark`` is a satellite's known high-water mark (see ``VaultStore.max_value``).
+    """
     if target.kind == "hub":
         return hub(stages, target.hk, target.carried, existing, config)
     if target.kind == "link":
@@ -95,7 +99,7 @@ def rows_to_append(
         payload = target.payload if batch_no is None else target.payload_for(batch_no)
         return sat(only, target.hk, payload, target.hashdiff, existing,
                    high_water_mark_on=target.high_water_mark, config=config,
-                   hashdiff_columns=target.hash_inputs)
+                   hashdiff_columns=target.hash_inputs, mark=mark)
     if target.kind == "msat":
         return msat(only, target.hk, target.member_keys, target.payload, target.hashdiff,
                     existing, as_of, config=config)

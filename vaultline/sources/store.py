@@ -4,7 +4,7 @@ Layout of a target ``t`` under the vault root::
 
     t/_gen_000001            marker: generation 1 is current
     t/g000001/_schema_*.json schemas of the target, the newest a superset (additive)
-    t/g000001/load_no=1/     rows appended by the load of batch 1
+    t/g000001/load_no=1/     rows appended by the load of batch 1, with _stats.json
     t/g000001/load_no=2/     ...
     t/_staging/<id>/         a load being written
 
@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,6 +38,12 @@ from pyspark.sql import types as T
 LOAD_COLUMN = "load_no"
 
 
+def _ts_key(text: str) -> tuple[str, str]:
+    """Order timestamp text ('yyyy-MM-dd HH:mm:ss[.f]') by value: whole seconds, then fraction."""
+    whole, _, fraction = text.partition(".")
+    return whole, fraction.ljust(6, "0")
+
+
 @dataclass
 class Committed:
     """Outcome of one target load."""
@@ -202,11 +208,21 @@ class VaultStore:
             return self.spark.createDataFrame([], schema)
         return df
 
-    def append(self, target: str, batch_no: int, rows: DataFrame, gen: int | None = None) -> Committed:
+    def append(
+        self,
+        target: str,
+        batch_no: int,
+        rows: DataFrame,
+        gen: int | None = None,
+        max_columns: Sequence[str] = (),
+    ) -> Committed:
         """Write the rows of one load and commit them atomically by rename.
 
-        A load already committed for ``batch_no`` is left as it is and reported
-        with its stored row count and ``applied=False``.
+        The write also records the load's row count and the greatest value of
+        each of ``max_columns`` in ``_stats.json`` inside the load folder, so
+        later loads read these figures without scanning the data. A load
+        already committed for ``batch_no`` is left as it is and reported with
+        its stored row count and ``applied=False``.
         """
         gen = self.create(target, rows.schema) if gen is None else gen
         final = f"{self._gen_path(target, gen)}/{LOAD_COLUMN}={batch_no}"
@@ -214,8 +230,13 @@ class VaultStore:
             return Committed(target, batch_no, self.count_load(target, batch_no, gen), False)
         staging = f"{self.target_path(target)}/_staging/{uuid.uuid4().hex}"
         observed = Observation(f"append_{target}_{batch_no}_{uuid.uuid4().hex[:8]}")
-        rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
-        count = int(observed.get.get("rows", 0) or 0)
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        metrics += [F.max(F.col(c)).cast("string").alias(f"max_{c}") for c in max_columns]
+        rows.observe(observed, *metrics).write.parquet(staging)
+        values = observed.get
+        count = int(values.get("rows", 0) or 0)
+        stats = {"rows": count, "max": {c: values.get(f"max_{c}") for c in max_columns}}
+        self._touch(f"{staging}/_stats.json", json.dumps(stats))
         self._fs.mkdirs(self._Path(self._gen_path(target, gen)))
         self._record_schema(target, gen, rows.schema)
         if not self._fs.rename(self._Path(staging), self._Path(final)):
@@ -224,8 +245,36 @@ class VaultStore:
             raise OSError(f"could not commit load {batch_no} of {target}")
         return Committed(target, batch_no, count, True)
 
+    def _load_stats(self, target: str, batch_no: int, gen: int) -> dict | None:
+        path = f"{self._gen_path(target, gen)}/{LOAD_COLUMN}={batch_no}/_stats.json"
+        if not self._exists(path):
+            return None
+        return json.loads(self._read_text(path))
+
+    def max_value(self, target: str, column: str, gen: int | None = None) -> str | None:
+        """Greatest recorded value of ``column`` over all committed loads, from load stats.
+
+        Returns None when the target holds no load; raises ``LookupError`` when
+        a load carries no recorded maximum for the column.
+        """
+        gen = self.generation(target) if gen is None else gen
+        if gen is None:
+            return None
+        best = None
+        for b in self.loads(target, gen):
+            stats = self._load_stats(target, b, gen)
+            if stats is None or column not in stats.get("max", {}):
+                raise LookupError(f"load {b} of {target} has no recorded maximum of {column}")
+            value = stats["max"][column]
+            if value is not None and (best is None or _ts_key(value) > _ts_key(best)):
+                best = value
+        return best
+
     def count_load(self, target: str, batch_no: int, gen: int | None = None) -> int:
         gen = self.generation(target) if gen is None else gen
+        stats = self._load_stats(target, batch_no, gen)
+        if stats is not None:
+            return int(stats["rows"])
         path = f"{self._gen_path(target, gen)}/{LOAD_COLUMN}={batch_no}"
         return self.spark.read.parquet(path).count()
 

@@ -21,11 +21,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vaultline.config import DEFAULT
 from vaultline.operators.clock import timestamp_literal
+from vaultline.plans.loading import known_mark
 from vaultline.plans.model import Target, rows_to_append, stage_for
 from vaultline.sources.extracts import ExtractDir, declared_schema, table_name
 from vaultline.sources.store import VaultStore
@@ -77,7 +79,7 @@ def keep_keys_current(
         existing = store.read(target.name)
         stage = stage_for(target, batch)
         delta = rows_to_append(target, [stage], existing, timestamp_literal("1900-01-01 00:00:00"))
-        store.append(target.name, number, delta)
+        store.append(target.name, number, delta, max_columns=[DEFAULT.ldts])
 
     return _start(union, handler, checkpoint, available_now)
 
@@ -104,8 +106,9 @@ def keep_snapshots_loaded(
             existing = store.read(target.name)
             stage = stage_for(target, snapshot)
             clock = timestamp_literal(clock_of_batch(b))
-            delta = rows_to_append(target, [stage], existing, clock, batch_no=b)
-            store.append(target.name, b, delta)
+            mark = known_mark(store, target, existing, DEFAULT)
+            delta = rows_to_append(target, [stage], existing, clock, batch_no=b, mark=mark)
+            store.append(target.name, b, delta, max_columns=[DEFAULT.ldts])
 
     return _start(stream, handler, checkpoint, available_now)
 
@@ -117,6 +120,3 @@ def run_to_end(query: StreamingQuery, timeout_seconds: int = 3600) -> None:
     if error is not None:
         raise error
 
-
-def session_of(store: VaultStore) -> SparkSession:
-    return store.spark
