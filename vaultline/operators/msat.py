@@ -14,8 +14,10 @@ The stage must therefore be a **full snapshot**: a partial or empty extract
 would mark every missing member as deleted. There is no high-water mark.
 Member keys match null-safely, so a NULL member key is a member of its own.
 
-Plan: one null-safe full outer join of the distinct staged rows with the
-latest stored row per member, classified by a single projection.
+Plan: the distinct staged rows meet the latest stored row per member in a
+null-safe left join (a hot member on the staged side is split by adaptive
+skew handling), and live members are anti-joined to the distinct staged
+member keys, which partial aggregation reduces before the shuffle.
 """
 
 from __future__ import annotations
@@ -62,30 +64,30 @@ def msat(
     latest = latest_versions(
         existing.select(*out_cols, is_deleted), keys, hashdiff_name, config, deleted_first=True
     )
-    s = staged.withColumn("__s", F.lit(True)).alias("s")
-    p = latest.withColumn("__p", F.lit(True)).alias("p")
-    joined = s.join(p, null_safe_on(s, p, keys), "full_outer")
-
-    s_present = F.col("s.__s").isNotNull()
-    p_present = F.col("p.__p").isNotNull()
-    p_hd = F.col(f"p.{hashdiff_name}")
-    p_ldts = F.col(f"p.{config.ldts}")
-    p_deleted = F.coalesce(F.col(f"p.{is_deleted}"), F.lit(False))
-    s_ldts = F.col(f"s.{config.ldts}")
-
-    insert = s_present & (
-        ~p_present
-        | p_hd.isNull()
-        | ((s_ldts > p_ldts) & (p_deleted | (F.col(f"s.{hashdiff_name}") != p_hd)))
+    # Inserts: each distinct staged row against its member's latest stored row.
+    s = staged.alias("s")
+    p = latest.select(
+        *[F.col(k) for k in keys],
+        F.col(hashdiff_name).alias("__p_hd"),
+        F.col(config.ldts).alias("__p_ldts"),
+        F.coalesce(F.col(is_deleted), F.lit(False)).alias("__p_deleted"),
+        F.lit(True).alias("__p"),
+    ).alias("p")
+    compared = s.join(p, null_safe_on(s, p, keys), "left")
+    changed = (F.col(f"s.{config.ldts}") > F.col("__p_ldts")) & (
+        F.col("__p_deleted") | (F.col(f"s.{hashdiff_name}") != F.col("__p_hd"))
     )
-    tombstone = ~s_present & p_present & ~p_deleted
+    keep = F.col("__p").isNull() | F.col("__p_hd").isNull() | changed
+    inserts = compared.filter(keep).select(*[F.col(f"s.{c}").alias(c) for c in out_cols])
+    inserts = inserts.withColumn(is_deleted, F.lit(False))
 
-    projected = []
-    for c in out_cols:
-        if c == config.ldts:
-            value = F.when(s_present, s_ldts).otherwise(as_of)
-        else:
-            value = F.when(s_present, F.col(f"s.{c}")).otherwise(F.col(f"p.{c}"))
-        projected.append(value.alias(c))
-    projected.append(F.when(s_present, F.lit(False)).otherwise(F.lit(True)).alias(is_deleted))
-    return joined.filter(insert | tombstone).select(*projected).distinct()
+    # Tombstones: live members with no staged row; staged keys are reduced first.
+    present = staged.select(*keys).distinct()
+    live = latest.filter(~F.coalesce(F.col(is_deleted), F.lit(False))).alias("l")
+    staged_keys = present.alias("k")
+    missing = live.join(staged_keys, null_safe_on(live, staged_keys, keys), "left_anti")
+    tombstones = missing.select(
+        *[as_of.alias(c) if c == config.ldts else F.col(c) for c in out_cols],
+        F.lit(True).alias(is_deleted),
+    )
+    return inserts.unionByName(tombstones)
