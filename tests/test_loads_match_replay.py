@@ -29,3 +29,14 @@ def test_no_mark_variant_matches_replay(spark, small):
     expected, _ = replay(small, "customer_sat_history", mark=False)
     got = raw.customer_sat_history_no_mark(spark, small)
     assert Counter(rows_of(got)) == expected
+
+
+@pytest.fixture(scope="module")
+def odd(data_root):
+    return str(data_root / "odd")
+
+
+@pytest.mark.parametrize("name", sorted(SPECS))
+def test_target_matches_replay_on_odd_rows(spark, odd, name):
+    expected, _ = replay(odd, name)
+    assert Counter(rows_of(getattr(raw, name)(spark, odd))) == expected
