@@ -313,3 +313,19 @@ def load_in_order(
         delta = rows_to_append(target, list(stages), existing, as_of, config, number, mark)
         results.append(store.append(target.name, number, delta, max_columns=[config.ldts]))
     return results
+
+
+def generations_differ(vault: Vault, target: str, old: int, new: int) -> DataFrame:
+    """Rows that are in one generation of a target but not the other, counted both ways.
+
+    A rebuild replays the same batches in the same order, so both counts are
+    zero when it reproduced the incremental history row for row.
+    """
+    a = vault.store.read(target, gen=old, with_load=True)
+    b = vault.store.read(target, gen=new, with_load=True)
+    tagged = a.withColumn("__side", F.lit(1)).unionByName(b.withColumn("__side", F.lit(-1)))
+    net = tagged.groupBy(*a.columns).agg(F.sum("__side").alias("__net"))
+    return net.agg(
+        F.coalesce(F.sum(F.when(F.col("__net") > 0, F.col("__net"))), F.lit(0)).alias("only_old"),
+        F.coalesce(F.sum(F.when(F.col("__net") < 0, -F.col("__net"))), F.lit(0)).alias("only_new"),
+    ).select(F.lit(target).alias("target"), "only_old", "only_new")

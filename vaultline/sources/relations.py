@@ -1,0 +1,29 @@
+"""Reading a source or a stored model by catalog name or by path.
+
+Operators take DataFrames, so any relation Spark can read can be staged or
+loaded. This helper resolves the two usual forms: a catalog table
+(``schema.table``) or files at a path in a given format.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_relation(
+    spark: SparkSession,
+    name_or_path: str,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """A catalog table if ``name_or_path`` names one, else the files at that path."""
+    if "/" not in name_or_path:
+        try:
+            if spark.catalog.tableExists(name_or_path):
+                return spark.table(name_or_path)
+        except AnalysisException:
+            pass
+    return spark.read.format(fmt).options(**dict(options or {})).load(name_or_path)
