@@ -43,3 +43,19 @@ def test_rebuild_rerun_next_batch_and_restart(spark, small):
     final = run(resumed)
     assert Counter({(c.target, c.batch_no): c.rows for c in final}) == Counter(appended)
     assert sum(c.applied for c in final) < len(final)
+
+
+def test_published_views_follow_later_loads(spark, small):
+    from vaultline.jobs.business import publish
+
+    targets = ["customer_hub", "customer_esat_history", "customer_sat_history"]
+    vault = open_vault(spark, small, targets, name="views")
+    run(vault, upto=4)
+    publish(vault)
+    before = spark.table("current_customer_attributes").count()
+    run(vault)
+    after = spark.table("current_customer_attributes").count()
+    from vaultline.jobs.business import customer_attributes
+
+    assert after == customer_attributes(vault).count()
+    assert before != after or spark.table("current_customers").count() > 0

@@ -17,7 +17,7 @@ from vaultline.functions.keys import zero_key
 from vaultline.jobs.common import loaded_vault, stored
 from vaultline.operators.business import HubRef, business_hub, business_link, business_sat
 from vaultline.operators.ranking import latest_after_each_load
-from vaultline.plans.loading import Vault
+from vaultline.plans.loading import Vault, after_loads
 from vaultline.sources.store import LOAD_COLUMN
 
 CUSTOMER_PAYLOAD = ["full_name", "email", "segment", "credit_limit", "birth_date"]
@@ -130,15 +130,25 @@ VIEWS: dict[str, tuple[Callable[[Vault], DataFrame], tuple[str, ...]]] = {
 }
 
 
+def register_views(vault: Vault) -> list[str]:
+    """Register, over the loads stored now, every view whose targets the vault holds."""
+    held = {t.name for t in vault.targets}
+    names = [name for name, (_, targets) in VIEWS.items() if set(targets) <= held]
+    for name in names:
+        VIEWS[name][0](vault).createOrReplaceTempView(name)
+    return names
+
+
 def publish(vault: Vault) -> list[str]:
-    """Register every current-state view by name over the vault's stored targets.
+    """Publish every current-state view by name over the vault's stored targets.
 
-    Views are lazy: nothing is stored. A view captures the stored loads it
-    was built from, so publish again after a load to expose the new state.
+    Views are lazy: nothing is stored. A registered view lists the loads
+    stored when it was built, so the views are registered again after every
+    later run that commits loads to this vault.
     """
-    for name, (build, _) in VIEWS.items():
-        build(vault).createOrReplaceTempView(name)
-    return list(VIEWS)
+    names = register_views(vault)
+    after_loads(vault, register_views)
+    return names
 
 
 def _view_job(name: str) -> Callable[[SparkSession, str], DataFrame]:

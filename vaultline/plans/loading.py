@@ -39,6 +39,22 @@ from vaultline.sources.store import Committed, VaultStore
 T_ = TypeVar("T_")
 
 
+# Called with the vault after every run that committed loads (for example to
+# re-register published views over the new loads), keyed by store root.
+_AFTER_LOADS: dict[str, list[Callable[["Vault"], None]]] = {}
+
+
+def after_loads(vault: "Vault", hook: Callable[["Vault"], None]) -> None:
+    """Call ``hook`` with the vault after each later run that commits loads to its store."""
+    _AFTER_LOADS.setdefault(vault.store.root, []).append(hook)
+
+
+def _loaded(vault: "Vault", results: Sequence[Committed]) -> None:
+    if any(r.applied for r in results):
+        for hook in _AFTER_LOADS.get(vault.store.root, []):
+            hook(vault)
+
+
 class OutOfOrderLoad(RuntimeError):
     """A batch was offered to a target before the batches preceding it."""
 
@@ -203,9 +219,11 @@ def run(
         return out
 
     results = in_parallel([(lambda t=t: chain(t)) for t in vault.targets], vault.parallelism)
+    committed = sorted((c for cs in results for c in cs), key=lambda c: (c.batch_no, c.target))
+    _loaded(vault, committed)
     if stopped.is_set():
         raise LoadStopped(f"stopped after {stop_after} loads")
-    return sorted((c for cs in results for c in cs), key=lambda c: (c.batch_no, c.target))
+    return committed
 
 
 def next_batch(vault: Vault, catalog=None) -> int | None:
@@ -228,7 +246,9 @@ def load_next_batch(vault: Vault) -> list[Committed]:
     if b is None:
         return []
     jobs = [(lambda t=t: load_target(vault, t, b, catalog)) for t in vault.targets]
-    return _parallel(vault, jobs)
+    results = _parallel(vault, jobs)
+    _loaded(vault, results)
+    return results
 
 
 def rerun_counts(vault: Vault, batch_no: int) -> DataFrame:
