@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 from brute_force import SPECS, replay
-from conftest import rows_of
+from rowsets import rows_of
 
 from vaultline.jobs import raw
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
-from conftest import rows_of
+from rowsets import rows_of
 
 from vaultline.jobs import keys, raw, staging
 from vaultline.jobs.oracles import ORACLES

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 from brute_force import ZERO, ikey, log, nkey, replay_rows
-from conftest import rows_of
+from rowsets import rows_of
 
 from vaultline.jobs import business, raw
 

@@ -215,6 +215,7 @@ class VaultStore:
         rows: DataFrame,
         gen: int | None = None,
         max_columns: Sequence[str] = (),
+        tag: str | None = None,
     ) -> Committed:
         """Write the rows of one load and commit them atomically by rename.
 
@@ -235,7 +236,7 @@ class VaultStore:
         rows.observe(observed, *metrics).write.parquet(staging)
         values = observed.get
         count = int(values.get("rows", 0) or 0)
-        stats = {"rows": count, "max": {c: values.get(f"max_{c}") for c in max_columns}}
+        stats = {"rows": count, "max": {c: values.get(f"max_{c}") for c in max_columns}, "tag": tag}
         self._touch(f"{staging}/_stats.json", json.dumps(stats))
         self._fs.mkdirs(self._Path(self._gen_path(target, gen)))
         self._record_schema(target, gen, rows.schema)
@@ -251,6 +252,17 @@ class VaultStore:
             return None
         return json.loads(self._read_text(path))
 
+    def has_tag(self, target: str, tag: str, gen: int | None = None) -> bool:
+        """Whether a committed load of the target carries ``tag`` (for example a micro-batch id)."""
+        gen = self.generation(target) if gen is None else gen
+        if gen is None:
+            return False
+        for b in self.loads(target, gen):
+            stats = self._load_stats(target, b, gen)
+            if stats is not None and stats.get("tag") == tag:
+                return True
+        return False
+
     def max_value(self, target: str, column: str, gen: int | None = None) -> str | None:
         """Greatest recorded value of ``column`` over all committed loads, from load stats.
 

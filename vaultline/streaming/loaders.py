@@ -2,9 +2,11 @@
 
 Each stream ends in ``foreachBatch``: a micro-batch is staged and handed to
 the same loader a batch load uses, and the rows to append are committed to
-the target's store. The store records every committed load by number, so a
-micro-batch replayed after a restart (Spark re-runs the last uncommitted
-micro-batch) finds its load already committed and appends nothing twice.
+the target's store. Every committed load records which micro-batch it came
+from (the query's checkpoint and the batch id), so a micro-batch
+replayed after a restart finds its load already committed and appends
+nothing twice, while a new stream over the same target keeps numbering its
+loads after the stored ones.
 
 * Hubs and links take any micro-batch: the earliest staged row per key in
   the micro-batch is stored once, if the key is new. A key's
@@ -73,13 +75,15 @@ def keep_keys_current(
         union = part if union is None else union.unionByName(part)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        number = batch_id + 1
-        if number in store.loads(target.name):
+        tag = f"{checkpoint}#{batch_id}"
+        if store.has_tag(target.name, tag):
             return
+        loads = store.loads(target.name)
+        number = (max(loads) if loads else 0) + 1
         existing = store.read(target.name)
         stage = stage_for(target, batch)
         delta = rows_to_append(target, [stage], existing, timestamp_literal("1900-01-01 00:00:00"))
-        store.append(target.name, number, delta, max_columns=[DEFAULT.ldts])
+        store.append(target.name, number, delta, max_columns=[DEFAULT.ldts], tag=tag)
 
     return _start(union, handler, checkpoint, available_now)
 
