@@ -59,3 +59,37 @@ def test_published_views_follow_later_loads(spark, small):
 
     assert after == customer_attributes(vault).count()
     assert before != after or spark.table("current_customers").count() > 0
+
+
+def test_maintained_current_state_gives_the_same_history(spark, data_root):
+    from dataclasses import replace
+
+    from brute_force import replay
+    from rowsets import rows_of
+
+    source_dir = str(data_root / "odd")
+    names = ["customer_sat_history", "phone_msat_history", "customer_esat_history", "order_line_link_esat_history"]
+    vault = replace(open_vault(spark, source_dir, names, name="current-state"), keep_current=True)
+    run(vault)
+    for name in names:
+        expected, _ = replay(source_dir, name)
+        assert Counter(rows_of(vault.store.read(name))) == expected, name
+        last = max(vault.store.loads(name))
+        assert vault.store.read_current(name, last) is not None
+
+
+def test_current_state_falls_back_to_history(spark, small):
+    from dataclasses import replace
+
+    from brute_force import replay
+    from rowsets import rows_of
+
+    names = ["customer_sat_history", "customer_esat_history"]
+    plain = open_vault(spark, small, names, name="state-fallback")
+    run(plain, upto=4)
+    run(replace(plain, keep_current=True))
+    for name in names:
+        expected, _ = replay(small, name)
+        assert Counter(rows_of(plain.store.read(name))) == expected, name
+        assert plain.store.read_current(name, 4) is None
+        assert plain.store.read_current(name, 8) is not None

@@ -70,11 +70,14 @@ def esat(
     existing: DataFrame | None = None,
     as_of: Column | None = None,
     config: VaultConfig = DEFAULT,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """Rows to append to an effectivity satellite for one snapshot load.
 
     ``hk`` may be one key column or several; keys match null-safely, so a
-    NULL key never suppresses the rows of other keys.
+    NULL key never suppresses the rows of other keys. ``latest`` is the
+    latest stored row per key when it is maintained beside the history; the
+    history is then not ranked.
     """
     keys = [hk] if isinstance(hk, str) else list(hk)
     end_of_time = F.lit(config.end_of_time).cast("timestamp_ntz")
@@ -93,7 +96,10 @@ def esat(
     if as_of is None:
         as_of = wall_clock()
 
-    latest = latest_effectivity(existing.select(*keys, ldts, src, start, deleted), keys, config)
+    if latest is None:
+        latest = latest_effectivity(existing.select(*keys, ldts, src, start, deleted), keys, config)
+    else:
+        latest = latest.select(*keys, ldts, src, start, deleted)
     s = first.withColumn("__s", F.lit(True)).alias("s")
     p = latest.withColumn("__p", F.lit(True)).alias("p")
     joined = s.join(p, null_safe_on(s, p, keys), "full_outer")

@@ -44,12 +44,15 @@ def msat(
     case_sensitive: bool = False,
     exclude: Iterable[str] = (),
     config: VaultConfig = DEFAULT,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """Rows to append to a multi-active satellite for one full snapshot.
 
     ``as_of`` is the load's clock, used to date deletions; it must be later
     than every stored load time. Fix it once per load (for example the batch's
     run time); by default it is read once from the driver's clock.
+    ``latest`` is the latest stored row per member when it is maintained
+    beside the history; the history is then not ranked.
     """
     keys = [hk, *member_keys]
     staged = with_hashdiff(stage, keys, payload, hashdiff_name, case_sensitive, exclude, config)
@@ -61,9 +64,10 @@ def msat(
         as_of = wall_clock()
 
     out_cols = staged.columns
-    latest = latest_versions(
-        existing.select(*out_cols, is_deleted), keys, hashdiff_name, config, deleted_first=True
-    )
+    if latest is None:
+        latest = latest_versions(
+            existing.select(*out_cols, is_deleted), keys, hashdiff_name, config, deleted_first=True
+        )
     # Inserts: each distinct staged row against its member's latest stored row.
     s = staged.alias("s")
     p = latest.select(

@@ -140,13 +140,16 @@ def sat(
     config: VaultConfig = DEFAULT,
     hashdiff_columns: Mapping[str, Column] | None = None,
     mark: Column | None = None,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """Rows to append to a satellite for one staged batch.
 
     ``existing`` is the stored satellite, or None for a first load. An
     ``existing`` that is empty behaves as a first load. ``mark`` is the
     target's newest load time when already known; otherwise it is computed
-    from ``existing``.
+    from ``existing``. ``latest`` is the latest stored row per key when it is
+    maintained beside the history (see ``current_state``); the history is
+    then not ranked.
     """
     staged = with_hashdiff(
         stage, hk, payload, hashdiff_name, case_sensitive, exclude, config, hashdiff_columns
@@ -162,9 +165,14 @@ def sat(
     if mark_on:
         staged = apply_high_water_mark(staged, existing, config, mark)
 
-    stored = existing.select(hk, hashdiff_name, config.ldts, config.source)
-    stored = stored.join(staged.select(hk).distinct(), on=hk, how="left_semi")
-    latest = latest_versions(stored, [hk], hashdiff_name, config).select(
+    staged_keys = staged.select(hk).distinct()
+    if latest is None:
+        stored = existing.select(hk, hashdiff_name, config.ldts, config.source)
+        stored = stored.join(staged_keys, on=hk, how="left_semi")
+        latest = latest_versions(stored, [hk], hashdiff_name, config)
+    else:
+        latest = latest.join(staged_keys, on=hk, how="left_semi")
+    latest = latest.select(
         F.col(hk),
         F.col(hashdiff_name).alias("__p_hd"),
         F.col(config.ldts).alias("__p_ldts"),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from vaultline.config import DEFAULT, VaultConfig
 from vaultline.operators.clock import timestamp_literal, wall_clock
-from vaultline.plans.model import TARGETS, Target, rows_to_append, stage_for
+from vaultline.plans.model import TARGETS, Target, current_state, rows_to_append, stage_for
 from vaultline.sources.extracts import (
     BatchInfo,
     ExtractDir,
@@ -72,6 +72,9 @@ class Vault:
     targets: tuple[Target, ...] = TARGETS
     config: VaultConfig = DEFAULT
     parallelism: int = 8
+    # Keep each satellite's latest row per key beside its history, so a load
+    # reads that state instead of ranking the whole history (for large vaults).
+    keep_current: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -141,8 +144,32 @@ def load_target(
         clock = timestamp_literal(as_of or clock_of(target, batch_no, catalog))
     stages = stages_of(vault, target, batch_no)
     mark = known_mark(store, target, existing, vault.config, gen)
-    delta = rows_to_append(target, stages, existing, clock, vault.config, batch_no, mark)
-    return store.append(target.name, batch_no, delta, gen, max_columns=[vault.config.ldts])
+    keeps = vault.keep_current and target.kind in ("sat", "msat", "esat")
+    current = previous_state(vault, target, existing, gen) if keeps else None
+    delta = rows_to_append(target, stages, existing, clock, vault.config, batch_no, mark, current)
+    committed = store.append(target.name, batch_no, delta, gen, max_columns=[vault.config.ldts])
+    if keeps and committed.applied:
+        appended = store.read_load(target.name, batch_no, gen)
+        rows = appended if current is None else current.unionByName(
+            appended.select(*current.columns)
+        )
+        store.write_current(target.name, batch_no, current_state(target, rows, vault.config), gen)
+    return committed
+
+
+def previous_state(vault: Vault, target: Target, existing, gen=None):
+    """The maintained latest row per key after the last committed load.
+
+    Falls back to ranking the stored history when the state of that load was
+    never written (for example after a stop between commit and state write).
+    """
+    if existing is None:
+        return None
+    loads = vault.store.loads(target.name, gen)
+    if not loads:
+        return None
+    state = vault.store.read_current(target.name, max(loads), gen)
+    return state if state is not None else current_state(target, existing, vault.config)
 
 
 def known_mark(store: VaultStore, target: Target, existing, config: VaultConfig, gen=None):

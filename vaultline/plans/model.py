@@ -15,10 +15,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 
 from vaultline.config import DEFAULT, VaultConfig
-from vaultline.operators.esat import esat
+from vaultline.operators.esat import esat, latest_effectivity
 from vaultline.operators.hub import hub, link
 from vaultline.operators.msat import msat
-from vaultline.operators.sat import sat
+from vaultline.operators.sat import latest_versions, sat
 from vaultline.operators.staging import stage
 
 # Hash keys of the vault and the business-key fields each one hashes, in order.
@@ -83,29 +83,51 @@ def rows_to_append(
     config: VaultConfig = DEFAULT,
     batch_no: int | None = None,
     mark: Column | None = None,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """The loader of ``target`` applied to one batch's stages.
 
-    ``mark`` is a satellite's known high-water mark (see ``VaultStore.max_value``).
+    ``mark`` is a satellite's known high-water mark (see ``VaultStore.max_value``);
+    ``latest`` its maintained current state (see ``current_state``).
     """
     if target.kind == "hub":
         return hub(stages, target.hk, target.carried, existing, config)
     if target.kind == "link":
         return link(stages, target.hk, target.carried, existing, config)
     if target.kind == "esat":
-        return esat(stages, target.hk, existing, as_of, config)
+        return esat(stages, target.hk, existing, as_of, config, latest=latest)
     (only,) = stages
     if target.kind == "sat":
         payload = target.payload if batch_no is None else target.payload_for(batch_no)
         return sat(only, target.hk, payload, target.hashdiff, existing,
                    high_water_mark_on=target.high_water_mark, config=config,
-                   hashdiff_columns=target.hash_inputs, mark=mark)
+                   hashdiff_columns=target.hash_inputs, mark=mark, latest=latest)
     if target.kind == "msat":
         return msat(only, target.hk, target.member_keys, target.payload, target.hashdiff,
-                    existing, as_of, config=config)
+                    existing, as_of, config=config, latest=latest)
     raise ValueError(f"unknown target kind {target.kind}")
 
 
+def current_state(target: Target, rows: DataFrame, config: VaultConfig = DEFAULT) -> DataFrame:
+    """The latest row per key of a satellite, in the form its loader compares with.
+
+    ``rows`` may be the whole stored history or the previous current state
+    together with the rows of one load: the latest of a union is the latest of
+    the latest rows, so the state can be carried forward load by load.
+    """
+    if target.kind == "sat":
+        cols = [target.hk, target.hashdiff, config.ldts, config.source]
+        return latest_versions(rows.select(*cols), [target.hk], target.hashdiff, config)
+    if target.kind == "msat":
+        keys = [target.hk, *target.member_keys]
+        cols = [*keys, target.hashdiff, config.ldts, config.source, *target.payload, config.is_deleted]
+        return latest_versions(rows.select(*cols), keys, target.hashdiff, config, deleted_first=True)
+    if target.kind == "esat":
+        cols = [target.hk, config.ldts, config.source, config.start_date, config.is_deleted]
+        return latest_effectivity(rows.select(*cols), [target.hk], config)
+    raise ValueError(f"{target.kind} targets keep no current state")
+
+
 CRM, PHONE, ERP, PIM, ORDER, LINE = (
     "crm.customer", "crm.phone", "erp.account", "pim.product", "shop.order", "shop.order_line",
 )

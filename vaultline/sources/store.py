@@ -6,6 +6,7 @@ Layout of a target ``t`` under the vault root::
     t/g000001/_schema_*.json schemas of the target, the newest a superset (additive)
     t/g000001/load_no=1/     rows appended by the load of batch 1, with _stats.json
     t/g000001/load_no=2/     ...
+    t/g000001/_current/load_no=2/  optional: latest row per key after load 2
     t/_staging/<id>/         a load being written
 
 A load's rows are written to a fresh staging folder and then **renamed**
@@ -246,6 +247,39 @@ class VaultStore:
             raise OSError(f"could not commit load {batch_no} of {target}")
         return Committed(target, batch_no, count, True)
 
+    def read_load(self, target: str, batch_no: int, gen: int | None = None) -> DataFrame:
+        """The rows one committed load appended, with the target's schema."""
+        gen = self.generation(target) if gen is None else gen
+        path = f"{self._gen_path(target, gen)}/{LOAD_COLUMN}={batch_no}"
+        schema = self.schema(target, gen)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
+
+    # -- current state ------------------------------------------------------
+    def _current_path(self, target: str, batch_no: int, gen: int) -> str:
+        return f"{self._gen_path(target, gen)}/_current/{LOAD_COLUMN}={batch_no}"
+
+    def read_current(self, target: str, batch_no: int, gen: int | None = None) -> DataFrame | None:
+        """The latest row per key as of load ``batch_no``, if it was written."""
+        gen = self.generation(target) if gen is None else gen
+        if gen is None:
+            return None
+        path = self._current_path(target, batch_no, gen)
+        if not self._exists(f"{path}/_SUCCESS"):
+            return None
+        return self.spark.read.parquet(path)
+
+    def write_current(self, target: str, batch_no: int, rows: DataFrame, gen: int | None = None) -> None:
+        """Commit the latest row per key as of load ``batch_no`` (staging folder, then rename)."""
+        gen = self.generation(target) if gen is None else gen
+        final = self._current_path(target, batch_no, gen)
+        if self._exists(final):
+            return
+        staging = f"{self.target_path(target)}/_staging/{uuid.uuid4().hex}"
+        rows.write.parquet(staging)
+        self._fs.mkdirs(self._Path(f"{self._gen_path(target, gen)}/_current"))
+        self._fs.rename(self._Path(staging), self._Path(final))
+
     def _load_stats(self, target: str, batch_no: int, gen: int) -> dict | None:
         path = f"{self._gen_path(target, gen)}/{LOAD_COLUMN}={batch_no}/_stats.json"
         if not self._exists(path):
