@@ -85,7 +85,7 @@ def test_current_state_falls_back_to_history(spark, small):
     from rowsets import rows_of
 
     names = ["customer_sat_history", "customer_esat_history"]
-    plain = open_vault(spark, small, names, name="state-fallback")
+    plain = replace(open_vault(spark, small, names, name="state-fallback"), keep_current=False)
     run(plain, upto=4)
     run(replace(plain, keep_current=True))
     for name in names:

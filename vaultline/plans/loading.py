@@ -73,8 +73,8 @@ class Vault:
     config: VaultConfig = DEFAULT
     parallelism: int = 8
     # Keep each satellite's latest row per key beside its history, so a load
-    # reads that state instead of ranking the whole history (for large vaults).
-    keep_current: bool = False
+    # reads that state instead of ranking the whole history.
+    keep_current: bool = True
 
     @property
     def spark(self) -> SparkSession:
