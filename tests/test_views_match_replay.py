@@ -282,3 +282,26 @@ def test_streaming_restart_adds_nothing(spark, small):
     assert len(hub) == len({r[0] for r in hub})
     expected = {r["hk_customer"] for r in replay_rows(small, "customer_hub")[0]}
     assert {r[0] for r in hub} == expected
+
+
+def test_current_order_lines_and_account_owners(spark, small):
+    orders = {h["hk_order"]: h for h in live(small, "order_hub", "order_esat_history", "hk_order")}
+    products = {h["hk_product"]: h for h in live(small, "product_hub", "product_esat_history", "hk_product")}
+    lines = live(small, "order_line_link", "order_line_link_esat_history", "hk_order_line")
+    expected = Counter(
+        (lk["hk_order_line"], lk["hk_order"], orders[lk["hk_order"]]["order_id"], lk["hk_product"],
+         products[lk["hk_product"]]["product_code"], lk["last_updated"], lk["dv_source"])
+        for lk in lines
+        if lk["hk_order_line"] != ZERO and lk["hk_order"] in orders and lk["hk_product"] in products
+    )
+    assert Counter(rows_of(business.current_order_lines(spark, small))) == expected
+    accounts = {h["hk_account"]: h for h in live(small, "account_hub", "account_esat_history", "hk_account")}
+    people = {h["hk_customer"]: h for h in live(small, "customer_hub", "customer_esat_history", "hk_customer")}
+    owners = live(small, "account_customer_link", "account_customer_link_esat_history", "hk_account_customer")
+    expected = Counter(
+        (lk["hk_account_customer"], lk["hk_account"], accounts[lk["hk_account"]]["account_no"], lk["hk_customer"],
+         people[lk["hk_customer"]]["cust_no"], lk["last_updated"], lk["dv_source"])
+        for lk in owners
+        if lk["hk_account_customer"] != ZERO and lk["hk_account"] in accounts and lk["hk_customer"] in people
+    )
+    assert Counter(rows_of(business.current_account_owners(spark, small))) == expected

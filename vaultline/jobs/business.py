@@ -23,29 +23,47 @@ from vaultline.sources.store import LOAD_COLUMN
 CUSTOMER_PAYLOAD = ["full_name", "email", "segment", "credit_limit", "birth_date"]
 
 
+def effectivity(vault: Vault, name: str) -> tuple[DataFrame, bool]:
+    """An effectivity target's latest row per key if the vault keeps it, else its history.
+
+    The flag says which of the two was returned.
+    """
+    loads = vault.store.loads(name)
+    state = vault.store.read_current(name, max(loads)) if loads else None
+    return (state, True) if state is not None else (stored(vault, name), False)
+
+
+def _live_hub(vault: Vault, hub: str, esat: str, hk: str, **keys) -> DataFrame:
+    rows, is_latest = effectivity(vault, esat)
+    return business_hub(stored(vault, hub), rows, hk, esat_is_latest=is_latest, **keys)
+
+
 def live_customers(vault: Vault) -> DataFrame:
     """Business hub: customer hub rows whose latest effectivity row is live (ghost included)."""
-    return business_hub(stored(vault, "customer_hub"), stored(vault, "customer_esat_history"), "hk_customer")
+    return _live_hub(vault, "customer_hub", "customer_esat_history", "hk_customer")
 
 
 def live_customers_with_keys(vault: Vault) -> DataFrame:
     """Live customers with the readable (``nk_customer``) and integer (``sk_customer``) keys."""
-    return business_hub(
-        stored(vault, "customer_hub"), stored(vault, "customer_esat_history"), "hk_customer",
-        natural_key_on=True, integer_key_on=True,
-    )
+    return _live_hub(vault, "customer_hub", "customer_esat_history", "hk_customer",
+                     natural_key_on=True, integer_key_on=True)
 
 
 def live_orders(vault: Vault) -> DataFrame:
-    return business_hub(stored(vault, "order_hub"), stored(vault, "order_esat_history"), "hk_order")
+    return _live_hub(vault, "order_hub", "order_esat_history", "hk_order")
 
 
 def live_products(vault: Vault) -> DataFrame:
-    return business_hub(stored(vault, "product_hub"), stored(vault, "product_esat_history"), "hk_product")
+    return _live_hub(vault, "product_hub", "product_esat_history", "hk_product")
 
 
 def live_accounts(vault: Vault) -> DataFrame:
-    return business_hub(stored(vault, "account_hub"), stored(vault, "account_esat_history"), "hk_account")
+    return _live_hub(vault, "account_hub", "account_esat_history", "hk_account")
+
+
+def _live_link(vault: Vault, link: str, esat: str, hk: str, hubs) -> DataFrame:
+    rows, is_latest = effectivity(vault, esat)
+    return business_link(stored(vault, link), rows, hk, hubs, esat_is_latest=is_latest)
 
 
 def customer_attributes(vault: Vault) -> DataFrame:
@@ -63,18 +81,16 @@ def customer_phones(vault: Vault) -> DataFrame:
 
 def order_customers(vault: Vault) -> DataFrame:
     """Business link: live order-customer links whose order and customer are live."""
-    return business_link(
-        stored(vault, "order_customer_link"), stored(vault, "order_customer_link_esat_history"),
-        "hk_order_customer",
+    return _live_link(
+        vault, "order_customer_link", "order_customer_link_esat_history", "hk_order_customer",
         [HubRef(live_orders(vault), "hk_order"), HubRef(live_customers(vault), "hk_customer")],
     )
 
 
 def order_lines(vault: Vault) -> DataFrame:
     """Business link: live order lines whose order and product are live."""
-    return business_link(
-        stored(vault, "order_line_link"), stored(vault, "order_line_link_esat_history"),
-        "hk_order_line",
+    return _live_link(
+        vault, "order_line_link", "order_line_link_esat_history", "hk_order_line",
         [HubRef(live_orders(vault), "hk_order"), HubRef(live_products(vault), "hk_product")],
     )
 
@@ -86,9 +102,8 @@ def order_status(vault: Vault) -> DataFrame:
 
 def account_owners(vault: Vault) -> DataFrame:
     """Business link: open ERP accounts with their live owning customer."""
-    return business_link(
-        stored(vault, "account_customer_link"), stored(vault, "account_customer_link_esat_history"),
-        "hk_account_customer",
+    return _live_link(
+        vault, "account_customer_link", "account_customer_link_esat_history", "hk_account_customer",
         [HubRef(live_accounts(vault), "hk_account"), HubRef(live_customers(vault), "hk_customer")],
     )
 

@@ -29,10 +29,16 @@ from vaultline.operators.esat import latest_effectivity
 from vaultline.operators.sat import latest_versions
 
 
-def live_keys(esat: DataFrame, hk: str, config: VaultConfig = DEFAULT) -> DataFrame:
-    """Keys whose latest effectivity row is not deleted."""
+def live_keys(
+    esat: DataFrame, hk: str, config: VaultConfig = DEFAULT, esat_is_latest: bool = False
+) -> DataFrame:
+    """Keys whose latest effectivity row is not deleted.
+
+    ``esat_is_latest`` says that ``esat`` already holds one latest row per key
+    (a maintained current state), so no ranking of the history is needed.
+    """
     cols = [hk, config.ldts, config.source, config.start_date, config.is_deleted]
-    latest = latest_effectivity(esat.select(*cols), [hk], config)
+    latest = esat.select(*cols) if esat_is_latest else latest_effectivity(esat.select(*cols), [hk], config)
     return latest.filter(~F.coalesce(F.col(config.is_deleted), F.lit(False))).select(hk)
 
 
@@ -57,9 +63,10 @@ def business_hub(
     natural_key_on: bool | None = None,
     integer_key_on: bool | None = None,
     config: VaultConfig = DEFAULT,
+    esat_is_latest: bool = False,
 ) -> DataFrame:
     """Live hub rows, optionally with readable (``nk_``) and integer (``sk_``) keys."""
-    live = hub.join(live_keys(esat, hk, config), on=hk, how="left_semi")
+    live = hub.join(live_keys(esat, hk, config, esat_is_latest), on=hk, how="left_semi")
     nk_on = config.natural_key if natural_key_on is None else natural_key_on
     sk_on = config.integer_key if integer_key_on is None else integer_key_on
     if not (nk_on or sk_on):
@@ -93,6 +100,7 @@ def business_link(
     hk: str,
     hubs: Sequence[HubRef],
     config: VaultConfig = DEFAULT,
+    esat_is_latest: bool = False,
 ) -> DataFrame:
     """Live relationships whose hubs are all live, with each hub's keys.
 
@@ -101,7 +109,7 @@ def business_link(
     then the link's own load time and source.
     """
     current = link.filter(F.col(hk) != zero_key(config)).join(
-        live_keys(esat, hk, config), on=hk, how="left_semi"
+        live_keys(esat, hk, config, esat_is_latest), on=hk, how="left_semi"
     )
     out = current.alias("l")
     selected = [F.col(f"l.{hk}").alias(hk)]

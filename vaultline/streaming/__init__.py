@@ -1 +1 @@
-"""Structured Streaming drivers that keep vault targets current from arriving extracts."""
+"""Structured Streaming sinks that keep vault targets current from arriving extracts."""
