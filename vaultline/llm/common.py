@@ -33,15 +33,13 @@ def held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(col.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """At most about ``rows`` labelled documents to learn from, as (doc_id, text, label).
+def labelled_sample(labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """About ``rows`` labelled ids to learn from at most, as (doc_id, label).
 
     Held-out documents never take part. The sample is drawn by a hash of the
     id, so reruns learn from the same rows.
     """
     known = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
-             .where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id")).distinct())
-    total = known.count()
-    share = min(1.0, rows / total) if total else 1.0
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
+             .where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id")).dropDuplicates(["doc_id"]))
+    share = min(1.0, rows / max(1, known.count()))
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
