@@ -12,7 +12,7 @@ from vaultline.sources.extracts import (
     ExtractDir,
     SchemaMismatch,
     UnknownBatch,
-    check_batches_logged,
+    delivered_batches,
     table_name,
 )
 
@@ -41,7 +41,7 @@ def test_batch_missing_from_log_is_rejected(spark, small):
     extra = spark.read.parquet(f"{folder}/pim_product.parquet").limit(1).withColumn("batch_no", F.lit(99))
     extra.write.mode("append").parquet(f"{folder}/pim_product.parquet")
     with pytest.raises(UnknownBatch):
-        check_batches_logged(ExtractDir(spark, folder), "pim.product")
+        delivered_batches(ExtractDir(spark, folder), "pim.product")
     with pytest.raises(UnknownBatch):
         staging.intake_validation(spark, folder)
 

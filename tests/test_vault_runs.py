@@ -58,7 +58,7 @@ def test_published_views_follow_later_loads(spark, small):
     from vaultline.jobs.business import customer_attributes
 
     assert after == customer_attributes(vault).count()
-    assert before != after or spark.table("current_customers").count() > 0
+    assert before != after
 
 
 def test_maintained_current_state_gives_the_same_history(spark, data_root):
@@ -93,3 +93,81 @@ def test_current_state_falls_back_to_history(spark, small):
         assert Counter(rows_of(plain.store.read(name))) == expected, name
         assert plain.store.read_current(name, 4) is None
         assert plain.store.read_current(name, 8) is not None
+
+
+def _copied(spark, source_dir, tmp_path, **changed):
+    """The extracts in a folder of their own, some tables replaced by the given rows."""
+    for name in ("extract_log", "crm_customer", "erp_account"):
+        df = changed.get(name, spark.read.parquet(f"{source_dir}/{name}.parquet"))
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+def test_two_runs_commit_a_load_once(spark, small, monkeypatch):
+    vault = open_vault(spark, small, ["customer_hub"], name="two-runs")
+    store, rows = vault.store, spark.range(5).withColumnRenamed("id", "k")
+    assert store.append("t", 1, rows).applied
+    exists = type(store)._exists
+    missed = []
+
+    def late(self, path):  # the other run commits just after this one has looked
+        if path.endswith("load_no=1") and not missed:
+            missed.append(path)
+            return False
+        return exists(self, path)
+
+    monkeypatch.setattr(type(store), "_exists", late)
+    assert not store.append("t", 1, rows).applied
+    assert store.read("t").count() == 5
+
+
+def test_undelivered_source_holds_its_targets_until_it_arrives(spark, small, tmp_path):
+    erp = spark.read.parquet(f"{small}/erp_account.parquet")
+    source = _copied(spark, small, tmp_path / "late", erp_account=erp.where("batch_no < 8"))
+    targets, root = ["customer_esat_history", "customer_sat_history"], str(tmp_path / "vault")
+    vault = open_vault(spark, source, targets, root=root)
+    run(vault)
+    assert max(vault.store.loads("customer_esat_history")) == 7
+    assert max(vault.store.loads("customer_sat_history")) == 8
+    applied = [c for c in run(open_vault(spark, small, targets, root=root)) if c.applied]
+    assert [(c.target, c.batch_no) for c in applied] == [("customer_esat_history", 8)]
+    whole = open_vault(spark, small, targets)
+    run(whole)
+    assert vault.store.read(targets[0]).exceptAll(whole.store.read(targets[0])).isEmpty()
+
+
+def test_views_follow_a_rebuild_and_a_failed_rebuild_is_not_continued(spark, small):
+    from vaultline.jobs.business import publish
+
+    vault = open_vault(spark, small, ["customer_hub", "customer_esat_history"], name="rebuilt")
+    run(vault, upto=2)
+    publish(vault)
+    before = spark.table("current_customers").count()
+    abandoned = vault.store.new_generation("customer_hub")
+    full_refresh(vault)
+    assert vault.store.generation("customer_hub") == abandoned + 1
+    assert spark.table("current_customers").count() > before
+
+
+def test_snapshot_cut_into_files_loads_like_one_file(spark, small, tmp_path):
+    import pytest
+
+    from vaultline.jobs.streams import CRM_EFFECTIVITY, crm_effectivity_from_stream
+    from vaultline.sources.extracts import ExtractDir, batch_catalog
+    from vaultline.sources.store import VaultStore
+    from vaultline.streaming.loaders import LateSnapshotRows, extract_stream, load_streamed_snapshots
+
+    crm = spark.read.parquet(f"{small}/crm_customer.parquet")
+    source = _copied(spark, small, tmp_path / "parts", crm_customer=crm.repartition(4))
+    extracts, store = ExtractDir(spark, source), VaultStore(spark, str(tmp_path / "vault"))
+    catalog = batch_catalog(extracts)
+    args = (store, CRM_EFFECTIVITY, extract_stream(extracts, "crm.customer", 1), lambda b: catalog[(b, "crm.customer")].loaded_at,
+            str(tmp_path / "checkpoint"))
+    assert load_streamed_snapshots(*args) == list(range(1, 9))
+    expected = crm_effectivity_from_stream(spark, small)
+    got = store.read(CRM_EFFECTIVITY.name)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    assert load_streamed_snapshots(*args) == []
+    crm.where("batch_no = 3").limit(2).write.mode("append").parquet(f"{source}/crm_customer.parquet")
+    with pytest.raises(LateSnapshotRows):
+        load_streamed_snapshots(*args)

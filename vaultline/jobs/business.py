@@ -35,7 +35,7 @@ def effectivity(vault: Vault, name: str) -> tuple[DataFrame, bool]:
 
 def _live_hub(vault: Vault, hub: str, esat: str, hk: str, **keys) -> DataFrame:
     rows, is_latest = effectivity(vault, esat)
-    return business_hub(stored(vault, hub), rows, hk, esat_is_latest=is_latest, **keys)
+    return business_hub(stored(vault, hub), rows, hk, config=vault.config, esat_is_latest=is_latest, **keys)
 
 
 def live_customers(vault: Vault) -> DataFrame:
@@ -169,8 +169,8 @@ def publish(vault: Vault) -> list[str]:
 def _view_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
     build, targets = VIEWS[name]
 
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        vault = loaded_vault(spark, source_dir, list(targets), name=name)
+    def job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+        vault = loaded_vault(spark, source_dir, list(targets), name=name, root=root)
         return build(vault)
 
     job.__name__ = name

@@ -2,8 +2,8 @@
 
 A job takes a Spark session and the directory holding the source extracts
 and returns a DataFrame. Jobs that load history build a vault in a fresh
-folder under the session's shared checkpoint root, so every run starts from
-the delivered extracts and nothing depends on an earlier run.
+folder under the session's shared checkpoint root. The nightly load and the
+current-state views also take the ``root`` of a vault that lasts between runs.
 """
 
 from __future__ import annotations
@@ -24,10 +24,15 @@ def open_vault(
     source_dir: str,
     targets: Sequence[Target | str],
     name: str = "vault",
+    root: str | None = None,
 ) -> Vault:
-    """A new, empty vault of the given targets fed by the extracts in ``source_dir``."""
+    """A vault of the given targets fed by the extracts in ``source_dir``.
+
+    ``root`` names the folder of a lasting vault, whose stored loads are kept;
+    without it the vault is new and empty.
+    """
     resolved = tuple(BY_NAME[t] if isinstance(t, str) else t for t in targets)
-    store = VaultStore(spark, new_workspace(spark, name))
+    store = VaultStore(spark, root or new_workspace(spark, name))
     return Vault(store, ExtractDir(spark, source_dir), resolved)
 
 
@@ -37,9 +42,10 @@ def loaded_vault(
     targets: Sequence[Target | str],
     name: str = "vault",
     upto: int | None = None,
+    root: str | None = None,
 ) -> Vault:
-    """A vault with every batch (up to ``upto``) loaded in order into the targets."""
-    vault = open_vault(spark, source_dir, targets, name)
+    """A vault with every batch (up to ``upto``) loaded; a lasting one at ``root`` loads only what is new."""
+    vault = open_vault(spark, source_dir, targets, name, root)
     run(vault, upto=upto)
     return vault
 

@@ -193,9 +193,9 @@ def customer_sat_late_rows_dropped(spark: SparkSession, source_dir: str) -> Data
         .distinct()
     )
     # One row per load (a handful), so an unpartitioned running maximum is cheap.
-    earlier = Window.orderBy(LOAD_COLUMN).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.orderBy(LOAD_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
     marks = loads.join(per_load, on=LOAD_COLUMN, how="left").select(
-        (F.col(LOAD_COLUMN) + 1).cast("int").alias("batch_no"),
+        F.col(LOAD_COLUMN).cast("int").alias("batch_no"),
         F.max("__newest").over(earlier).alias("__mark"),
     )
     crm = extracts(spark, source_dir).extract("crm.customer").select("batch_no", "cust_no", "load_ts")

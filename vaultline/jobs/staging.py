@@ -17,7 +17,7 @@ from vaultline.jobs.common import extracts
 from vaultline.operators.sat import unique_violations, with_hashdiff
 from vaultline.operators.staging import stage
 from vaultline.plans.model import STANDARD_DERIVED
-from vaultline.sources.extracts import BUSINESS_KEYS, DECLARED_SCHEMAS, check_batches_logged
+from vaultline.sources.extracts import BUSINESS_KEYS, DECLARED_SCHEMAS, delivered_batches
 from vaultline.sources.scratch import new_workspace
 
 ORDER_LINE_KEYS = {
@@ -143,7 +143,7 @@ def intake_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     per_source = None
     for source in DECLARED_SCHEMAS:
         ex.check_schema(source)
-        check_batches_logged(ex, source)
+        delivered_batches(ex, source)
         rows = ex.extract(source, check=False)
         keys = BUSINESS_KEYS[source]
         blank = None

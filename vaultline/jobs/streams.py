@@ -18,7 +18,7 @@ from vaultline.sources.store import VaultStore
 from vaultline.streaming.loaders import (
     extract_stream,
     keep_keys_current,
-    keep_snapshots_loaded,
+    load_streamed_snapshots,
     run_to_end,
 )
 
@@ -52,10 +52,7 @@ def order_status_sat_from_stream(spark: SparkSession, source_dir: str) -> DataFr
     ex, store, checkpoint = _setup(spark, source_dir, "stream-order-status")
     target = BY_NAME["order_status_sat_history"]
     catalog = batch_catalog(ex)
-    query = keep_snapshots_loaded(
-        store, target, extract_stream(ex, ORDER), lambda b: catalog[(b, ORDER)].loaded_at, checkpoint
-    )
-    run_to_end(query)
+    load_streamed_snapshots(store, target, extract_stream(ex, ORDER), lambda b: catalog[(b, ORDER)].loaded_at, checkpoint)
     return store.read(target.name)
 
 
@@ -63,8 +60,5 @@ def crm_effectivity_from_stream(spark: SparkSession, source_dir: str) -> DataFra
     """CRM customer effectivity maintained from snapshots arriving as a stream."""
     ex, store, checkpoint = _setup(spark, source_dir, "stream-crm-esat")
     catalog = batch_catalog(ex)
-    query = keep_snapshots_loaded(
-        store, CRM_EFFECTIVITY, extract_stream(ex, CRM), lambda b: catalog[(b, CRM)].loaded_at, checkpoint
-    )
-    run_to_end(query)
+    load_streamed_snapshots(store, CRM_EFFECTIVITY, extract_stream(ex, CRM), lambda b: catalog[(b, CRM)].loaded_at, checkpoint)
     return store.read(CRM_EFFECTIVITY.name)

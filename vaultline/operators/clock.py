@@ -22,5 +22,5 @@ def timestamp_literal(value: str | _dt.datetime) -> Column:
 
 
 def wall_clock() -> Column:
-    """The driver's current time, read once, as a ``timestamp_ntz`` literal."""
-    return timestamp_literal(_dt.datetime.now())
+    """The current UTC time, read once, as a ``timestamp_ntz`` literal; it never goes back for summer time."""
+    return timestamp_literal(_dt.datetime.now(_dt.timezone.utc))

@@ -93,7 +93,7 @@ def latest_versions(
     config: VaultConfig = DEFAULT,
     deleted_first: bool = False,
 ) -> DataFrame:
-    """Latest stored row per key: newest load time; ties by hashdiff, then source.
+    """Latest stored row per key: newest load time; ties by hashdiff, source, then the other columns.
 
     For multi-active satellites a deleted row wins a tie on load time.
     """
@@ -101,6 +101,9 @@ def latest_versions(
     if deleted_first:
         order.append(F.coalesce(F.col(config.is_deleted), F.lit(False)).desc())
     order += [F.col(hashdiff_name).asc_nulls_last(), F.col(config.source).asc_nulls_last()]
+    named = {c.lower() for c in (*keys, hashdiff_name, config.ldts, config.source)}
+    order += [F.col(f.name).asc_nulls_last() for f in existing.schema
+              if f.name.lower() not in named and "map<" not in f.dataType.simpleString()]
     return top_per_key(existing, keys, order)
 
 

@@ -8,13 +8,16 @@ never read hubs or links, so no target depends on another.
 
 Because every committed load is recorded by its folder, a stopped run
 restarts where it stopped: committed loads are skipped, never re-applied,
-and partly written loads are never visible. Multi-active targets skip
-snapshots the extract log marks as partial, since a partial snapshot would
-read as mass deletion. Deletions are dated with the batch's ``loaded_at``.
+and partly written loads are never visible. Targets that read missing keys as
+deleted skip snapshots the extract log marks as partial. A batch that one of a
+target's sources has not delivered yet holds that target back, so nothing reads
+as deleted and nothing is lost; it goes on when the source arrives. Deletions
+are dated with the batch's ``loaded_at``.
 """
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -31,28 +34,33 @@ from vaultline.sources.extracts import (
     BatchInfo,
     ExtractDir,
     batch_catalog,
-    check_batches_logged,
+    delivered_batches,
 )
 from vaultline.sources.store import Committed, VaultStore
 
 
 T_ = TypeVar("T_")
 
+_LOG = logging.getLogger(__name__)
 
-# Called with the vault after every run that committed loads (for example to
-# re-register published views over the new loads), keyed by store root.
-_AFTER_LOADS: dict[str, list[Callable[["Vault"], None]]] = {}
+# Called with their vault after loads were committed to its store or a rebuild
+# was published, for example to re-register published views. Keyed by store root.
+_AFTER_LOADS: dict[str, list[tuple["Vault", Callable[["Vault"], None]]]] = {}
 
 
 def after_loads(vault: "Vault", hook: Callable[["Vault"], None]) -> None:
-    """Call ``hook`` with the vault after each later run that commits loads to its store."""
-    _AFTER_LOADS.setdefault(vault.store.root, []).append(hook)
+    """Call ``hook`` with ``vault`` whenever the tables of its store have changed."""
+    _AFTER_LOADS.setdefault(vault.store.root, []).append((vault, hook))
 
 
-def _loaded(vault: "Vault", results: Sequence[Committed]) -> None:
-    if any(r.applied for r in results):
-        for hook in _AFTER_LOADS.get(vault.store.root, []):
-            hook(vault)
+def tables_changed(store: VaultStore) -> None:
+    """Run the hooks of every vault over ``store``."""
+    for vault, hook in _AFTER_LOADS.get(store.root, []):
+        hook(vault)
+
+
+# Per source, the batches it holds rows of.
+Delivered = dict[str, set[int]]
 
 
 class OutOfOrderLoad(RuntimeError):
@@ -88,12 +96,17 @@ class Vault:
 
 
 def skipped(target: Target, batch_no: int, catalog: dict[tuple[int, str], BatchInfo]) -> bool:
-    """Whether ``target`` leaves ``batch_no`` out: a partial snapshot of a multi-active source."""
-    if not target.skip_partial:
+    """Whether ``target`` leaves ``batch_no`` out: a partial snapshot would read as mass deletion."""
+    if not target.reads_snapshots:
         return False
     return any(not catalog[(batch_no, s)].complete for s in target.sources if (batch_no, s) in catalog)
 
 
+def missing_sources(target: Target, batch_no: int, catalog, delivered: Delivered) -> list[str]:
+    """The sources of a target that are not logged or hold no rows of a batch."""
+    return [s for s in target.sources if (batch_no, s) not in catalog or batch_no not in delivered[s]]
+
+
 def processed_upto(vault: Vault, target: Target, catalog, batches: Sequence[int], gen=None) -> int:
     """Greatest batch ``k`` such that ``target`` has handled every batch up to ``k``."""
     done = set(vault.store.loads(target.name, gen))
@@ -174,7 +187,7 @@ def previous_state(vault: Vault, target: Target, existing, gen=None):
 
 def known_mark(store: VaultStore, target: Target, existing, config: VaultConfig, gen=None):
     """A satellite's high-water mark from load statistics, as a literal; None to compute it."""
-    if target.kind != "sat" or not target.high_water_mark or existing is None:
+    if target.kind != "sat" or not (target.high_water_mark and config.high_water_mark) or existing is None:
         return None
     try:
         value = store.max_value(target.name, config.ldts, gen)
@@ -200,11 +213,23 @@ def _parallel(vault: Vault, jobs: Iterable[Callable[[], Committed | None]]) -> l
     return [r for r in in_parallel(jobs, vault.parallelism) if r is not None]
 
 
-def check_intake(vault: Vault) -> None:
-    """Before loading: every source has its declared schema and only logged batches."""
-    for source in sorted({s for t in vault.targets for s in t.sources}):
+def check_intake(vault: Vault) -> Delivered:
+    """Before loading: every source has its declared schema and only logged batches.
+
+    Returns the batches each source has delivered.
+    """
+    def check(source: str) -> set[int]:
         vault.extracts.check_schema(source)
-        check_batches_logged(vault.extracts, source)
+        return delivered_batches(vault.extracts, source)
+
+    sources = sorted({s for t in vault.targets for s in t.sources})
+    return dict(zip(sources, in_parallel([(lambda s=s: check(s)) for s in sources], vault.parallelism), strict=True))
+
+
+def _held(target: Target, batch_no: int, catalog, delivered: Delivered) -> bool:
+    if missing := missing_sources(target, batch_no, catalog, delivered):
+        _LOG.warning("%s waits at batch %s for %s", target.name, batch_no, ", ".join(missing))
+    return bool(missing)
 
 
 def run(
@@ -221,10 +246,11 @@ def run(
 
     Restartable: loads committed by an earlier run are skipped. ``stop_after``
     ends the run with ``LoadStopped`` once that many new loads have been
-    committed, for maintenance windows.
+    committed, for maintenance windows. A target stops before a batch that a
+    source of it has not delivered.
     """
     catalog = vault.catalog()
-    check_intake(vault)
+    delivered = check_intake(vault)
     batches = [b for b in vault.batches(catalog) if upto is None or b <= upto]
     budget = [stop_after]
     lock = threading.Lock()
@@ -236,6 +262,8 @@ def run(
         for b in batches:
             if skipped(t, b, catalog):
                 continue
+            if _held(t, b, catalog, delivered):
+                break
             if stop_after is not None and b not in vault.store.loads(t.name, g):
                 with lock:
                     if budget[0] <= 0:
@@ -247,34 +275,32 @@ def run(
 
     results = in_parallel([(lambda t=t: chain(t)) for t in vault.targets], vault.parallelism)
     committed = sorted((c for cs in results for c in cs), key=lambda c: (c.batch_no, c.target))
-    _loaded(vault, committed)
+    if gen is None and any(c.applied for c in committed):
+        tables_changed(vault.store)
     if stopped.is_set():
         raise LoadStopped(f"stopped after {stop_after} loads")
     return committed
 
 
-def next_batch(vault: Vault, catalog=None) -> int | None:
-    """The first batch some target has not handled, found from the store and the log."""
-    catalog = catalog or vault.catalog()
-    batches = vault.batches(catalog)
-    k = min(processed_upto(vault, t, catalog, batches) for t in vault.targets)
-    later = [b for b in batches if b > k]
-    return later[0] if later else None
-
-
 def load_next_batch(vault: Vault) -> list[Committed]:
     """Load only the next unloaded batch into every target.
 
     A target that is missing or holds no load gets a first load; any other an
-    incremental load against its stored rows.
+    incremental load against its stored rows. Targets whose sources have not
+    delivered that batch wait, and do not keep the others from going on.
     """
-    catalog = vault.catalog()
-    b = next_batch(vault, catalog)
-    if b is None:
-        return []
-    jobs = [(lambda t=t: load_target(vault, t, b, catalog)) for t in vault.targets]
+    catalog, delivered = vault.catalog(), check_intake(vault)
+    batches = vault.batches(catalog)
+    following = {}
+    for t in vault.targets:
+        done = processed_upto(vault, t, catalog, batches)
+        b = next((b for b in batches if b > done), None)
+        if b is not None and not _held(t, b, catalog, delivered):
+            following[t] = b
+    jobs = [(lambda t=t, b=b: load_target(vault, t, b, catalog)) for t, b in following.items() if b == min(following.values())]
     results = _parallel(vault, jobs)
-    _loaded(vault, results)
+    if any(c.applied for c in results):
+        tables_changed(vault.store)
     return results
 
 
@@ -304,13 +330,11 @@ def full_refresh(vault: Vault) -> list[Committed]:
     The rebuild goes into a new generation of each target; when every target
     is rebuilt, each new generation is published and replaces the old one.
     """
-    gens = {}
-    for t in vault.targets:
-        current = vault.store.generation(t.name)
-        gens[t.name] = (current or 0) + 1
+    gens = {t.name: vault.store.new_generation(t.name) for t in vault.targets}
     results = run(vault, gen=gens)
     for t in vault.targets:
         vault.store.publish_generation(t.name, gens[t.name])
+    tables_changed(vault.store)
     return results
 
 

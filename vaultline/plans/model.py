@@ -47,7 +47,6 @@ class Target:
     payload: tuple[str, ...] = ()
     hashdiff: str | None = None
     member_keys: tuple[str, ...] = ()
-    skip_partial: bool = False
     hash_inputs: Mapping[str, Column] | None = field(default=None, compare=False, hash=False)
     # Satellites: whether incremental loads apply the high-water mark.
     high_water_mark: bool = True
@@ -62,6 +61,11 @@ class Target:
         """The payload loaded with ``batch_no``: the base payload plus columns added so far."""
         return self.payload + tuple(c for b, c in self.added_payload if batch_no >= b)
 
+    @property
+    def reads_snapshots(self) -> bool:
+        """Whether a key missing from a batch counts as deleted."""
+        return self.kind in ("esat", "msat")
+
     @property
     def hash_keys(self) -> dict[str, tuple[str, ...]]:
         if self.keys is not None:
@@ -100,7 +104,7 @@ def rows_to_append(
     if target.kind == "sat":
         payload = target.payload if batch_no is None else target.payload_for(batch_no)
         return sat(only, target.hk, payload, target.hashdiff, existing,
-                   high_water_mark_on=target.high_water_mark, config=config,
+                   high_water_mark_on=target.high_water_mark and config.high_water_mark, config=config,
                    hashdiff_columns=target.hash_inputs, mark=mark, latest=latest)
     if target.kind == "msat":
         return msat(only, target.hk, target.member_keys, target.payload, target.hashdiff,
@@ -164,7 +168,7 @@ TARGETS: tuple[Target, ...] = (
     ),
     Target(
         "phone_msat_history", "msat", (PHONE,), "hk_customer",
-        payload=("phone",), hashdiff="hd_phone", member_keys=("phone_type",), skip_partial=True,
+        payload=("phone",), hashdiff="hd_phone", member_keys=("phone_type",),
     ),
     Target("customer_esat_history", "esat", (CRM, ERP), "hk_customer"),
     Target("order_esat_history", "esat", (ORDER,), "hk_order"),

@@ -180,15 +180,11 @@ def batch_catalog(extracts: ExtractDir) -> dict[tuple[int, str], BatchInfo]:
     }
 
 
-def check_batches_logged(extracts: ExtractDir, source_name: str) -> None:
-    """Raise ``UnknownBatch`` if the source holds a batch missing from the extract log."""
-    logged = extracts.extract_log().filter(F.col("source_name") == source_name).select("batch_no")
-    stray = (
-        extracts.extract(source_name, check=False)
-        .select("batch_no")
-        .join(logged, on="batch_no", how="left_anti")
-        .limit(1)
-        .collect()
-    )
+def delivered_batches(extracts: ExtractDir, source_name: str) -> set[int]:
+    """Batch numbers that a source holds rows of; ``UnknownBatch`` if one is missing from the extract log."""
+    logged = extracts.extract_log().filter(F.col("source_name") == source_name).select("batch_no", F.lit(True).alias("logged"))
+    rows = extracts.extract(source_name, check=False).select("batch_no").distinct().join(logged.distinct(), "batch_no", "left").collect()
+    stray = sorted(r.batch_no for r in rows if not r.logged)
     if stray:
-        raise UnknownBatch(f"{source_name}: batch {stray[0].batch_no} is not in the extract log")
+        raise UnknownBatch(f"{source_name}: batch {stray[0]} is not in the extract log")
+    return {r.batch_no for r in rows}

@@ -28,10 +28,12 @@ emulate rename by copying, use a table format with its own commit protocol.
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,6 +96,29 @@ class VaultStore:
         reader.close()
         return "\n".join(lines)
 
+    def _commit_folder(self, staging: str, final: str) -> bool:
+        """Move a folder written by this run to its final name; False if another run was first.
+
+        The rename refuses an existing target. A filesystem that moves the
+        folder into the existing one instead is put right at once.
+        """
+        jvm, gateway = self.spark.sparkContext._jvm, self.spark.sparkContext._gateway
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            self._fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        no_options = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            files.rename(self._Path(staging), self._Path(final), no_options)
+        except Py4JJavaError:
+            if not self._exists(final):
+                raise
+            self._fs.delete(self._Path(staging), True)
+            return False
+        nested = f"{final}/{staging.rsplit('/', 1)[1]}"
+        if self._exists(nested):
+            self._fs.delete(self._Path(nested), True)
+            return False
+        return True
+
     # -- generations ------------------------------------------------------
     def target_path(self, target: str) -> str:
         return f"{self.root}/{target}"
@@ -124,6 +149,13 @@ class VaultStore:
             self.publish_generation(target, gen)
         return gen
 
+    def new_generation(self, target: str) -> int:
+        """Reserve a generation number that no earlier rebuild used, finished or not."""
+        numbers = [int(n[1:]) for n in self._list(self.target_path(target)) if re.fullmatch(r"g\d{6}", n)]
+        gen = max([0, *numbers, self.generation(target) or 0]) + 1
+        self._fs.mkdirs(self._Path(self._gen_path(target, gen)))
+        return gen
+
     def publish_generation(self, target: str, gen: int) -> None:
         marker = f"{self.target_path(target)}/_gen_{gen:06d}"
         if not self._exists(marker):
@@ -203,12 +235,6 @@ class VaultStore:
             df = df.filter(F.col(LOAD_COLUMN) <= F.lit(upto))
         return df if with_load else df.drop(LOAD_COLUMN)
 
-    def read_or_empty(self, target: str, schema: T.StructType) -> DataFrame:
-        df = self.read(target)
-        if df is None:
-            return self.spark.createDataFrame([], schema)
-        return df
-
     def append(
         self,
         target: str,
@@ -241,10 +267,8 @@ class VaultStore:
         self._touch(f"{staging}/_stats.json", json.dumps(stats))
         self._fs.mkdirs(self._Path(self._gen_path(target, gen)))
         self._record_schema(target, gen, rows.schema)
-        if not self._fs.rename(self._Path(staging), self._Path(final)):
-            if self._exists(final):
-                return Committed(target, batch_no, self.count_load(target, batch_no, gen), False)
-            raise OSError(f"could not commit load {batch_no} of {target}")
+        if not self._commit_folder(staging, final):
+            return Committed(target, batch_no, self.count_load(target, batch_no, gen), False)
         return Committed(target, batch_no, count, True)
 
     def read_load(self, target: str, batch_no: int, gen: int | None = None) -> DataFrame:
@@ -278,7 +302,7 @@ class VaultStore:
         staging = f"{self.target_path(target)}/_staging/{uuid.uuid4().hex}"
         rows.write.parquet(staging)
         self._fs.mkdirs(self._Path(f"{self._gen_path(target, gen)}/_current"))
-        self._fs.rename(self._Path(staging), self._Path(final))
+        self._commit_folder(staging, final)
 
     def _load_stats(self, target: str, batch_no: int, gen: int) -> dict | None:
         path = f"{self._gen_path(target, gen)}/{LOAD_COLUMN}={batch_no}/_stats.json"
@@ -286,6 +310,10 @@ class VaultStore:
             return None
         return json.loads(self._read_text(path))
 
+    def load_tag(self, target: str, batch_no: int) -> str | None:
+        """What a committed load was tagged with."""
+        return (self._load_stats(target, batch_no, self.generation(target)) or {}).get("tag")
+
     def has_tag(self, target: str, tag: str, gen: int | None = None) -> bool:
         """Whether a committed load of the target carries ``tag`` (for example a micro-batch id)."""
         gen = self.generation(target) if gen is None else gen
@@ -323,29 +351,3 @@ class VaultStore:
             return int(stats["rows"])
         path = f"{self._gen_path(target, gen)}/{LOAD_COLUMN}={batch_no}"
         return self.spark.read.parquet(path).count()
-
-    def load_counts(self, targets: Iterable[str]) -> DataFrame:
-        """Rows appended per target and committed load, zero-row loads included."""
-        frames = []
-        ledger = []
-        for t in targets:
-            loads = self.loads(t)
-            ledger += [(t, b) for b in loads]
-            df = self.read(t, with_load=True)
-            if df is not None:
-                frames.append(
-                    df.groupBy(F.col(LOAD_COLUMN).cast("int").alias("batch_no"))
-                    .agg(F.count(F.lit(1)).alias("rows_appended"))
-                    .withColumn("target", F.lit(t))
-                )
-        schema = "target string, batch_no int"
-        base = self.spark.createDataFrame(ledger, schema)
-        if not frames:
-            return base.withColumn("rows_appended", F.lit(0).cast("bigint"))
-        counts = frames[0]
-        for f in frames[1:]:
-            counts = counts.unionByName(f)
-        return (
-            base.join(counts, on=["target", "batch_no"], how="left")
-            .select("target", "batch_no", F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended"))
-        )

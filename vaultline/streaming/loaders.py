@@ -12,41 +12,50 @@ loads after the stored ones.
   the micro-batch is stored once, if the key is new. A key's
   ``last_updated`` therefore depends on where micro-batches are cut, but it
   is never later than the key's first delivery.
-* Satellites and effectivity satellites compare a staged batch with stored
-  state, and an effectivity load reads any key missing from the stage as
-  deleted. So each delivered snapshot (``batch_no``) in a micro-batch is
-  loaded on its own, in batch order, as load number ``batch_no``; a snapshot
-  already loaded is skipped.
+* Satellites compare whole snapshots with stored state, and an effectivity load
+  reads any key missing from the stage as deleted. Micro-batches may cut a
+  snapshot anywhere, so their rows are first landed on shared storage. When the
+  stream has delivered all there is, each snapshot (``batch_no``) is loaded as a
+  whole, in order, as load number ``batch_no``. Rows that arrive for a snapshot
+  loaded before raise ``LateSnapshotRows``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vaultline.config import DEFAULT
 from vaultline.operators.clock import timestamp_literal
-from vaultline.plans.loading import known_mark
+from vaultline.plans.loading import known_mark, tables_changed
 from vaultline.plans.model import Target, rows_to_append, stage_for
 from vaultline.sources.extracts import ExtractDir, declared_schema, table_name
 from vaultline.sources.store import VaultStore
 
 
-def extract_stream(extracts: ExtractDir, source_name: str) -> DataFrame:
+class LateSnapshotRows(RuntimeError):
+    """Rows arrived for a snapshot that is already loaded."""
+
+
+def extract_stream(extracts: ExtractDir, source_name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A source's delivered files as a stream, read with the declared schema.
 
-    The extract directory is watched and only the source's files are picked
-    up, one file per micro-batch.
+    The source is a folder of part files, or files named after it beside the
+    other extracts (``name.parquet``, ``name-<anything>.parquet``).
     """
-    return (
-        extracts.spark.readStream.schema(declared_schema(source_name))
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", f"{table_name(source_name)}.parquet")
-        .parquet(extracts.path)
-    )
+    name, reader = table_name(source_name), extracts.spark.readStream.schema(declared_schema(source_name))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    path = extracts.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(extracts.table_path(name))
+    files = path.getFileSystem(extracts.spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return reader.parquet(extracts.table_path(name))
+    return reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(extracts.path)
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -84,43 +93,62 @@ def keep_keys_current(
         stage = stage_for(target, batch)
         delta = rows_to_append(target, [stage], existing, timestamp_literal("1900-01-01 00:00:00"))
         store.append(target.name, number, delta, max_columns=[DEFAULT.ldts], tag=tag)
+        tables_changed(store)
 
     return _start(union, handler, checkpoint, available_now)
 
 
-def keep_snapshots_loaded(
+def load_streamed_snapshots(
     store: VaultStore,
     target: Target,
     stream: DataFrame,
     clock_of_batch: Callable[[int], str],
     checkpoint: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Load every delivered snapshot of a stream into a satellite, one load per ``batch_no``.
+) -> list[int]:
+    """Land everything a stream has, then load each new snapshot whole; returns their numbers.
 
-    ``clock_of_batch`` gives the run clock that dates a snapshot's deletions.
+    ``clock_of_batch`` gives the run clock that dates a snapshot's deletions. A
+    run that stopped half-way goes on from its checkpoint: landed micro-batches
+    are written again under their own name, never twice.
     """
+    landing = f"{checkpoint}/landed"
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{landing}/micro_batch={batch_id}")
+
+    run_to_end(_start(stream, land, checkpoint, available_now=True))
+    spark = store.spark
+    schema = T.StructType([*stream.schema.fields, T.StructField("micro_batch", T.LongType())])
+    try:
+        landed = spark.read.schema(schema).parquet(landing)
+    except AnalysisException:  # nothing has ever arrived
+        return []
+    numbers = landed.groupBy("batch_no").agg(F.max("micro_batch").alias("last")).orderBy("batch_no").collect()
+    loaded, done = set(store.loads(target.name)), []
+    for batch_no, last in numbers:
+        tag = f"{checkpoint}#{last}"
+        if batch_no in loaded:
+            if store.load_tag(target.name, batch_no) != tag:
+                raise LateSnapshotRows(f"{target.name}: more rows arrived for snapshot {batch_no}, which is loaded")
+            continue
+        stage = stage_for(target, landed.filter(F.col("batch_no") == batch_no).drop("micro_batch"))
+        existing = store.read(target.name)
+        mark = known_mark(store, target, existing, DEFAULT)
+        delta = rows_to_append(target, [stage], existing, timestamp_literal(clock_of_batch(batch_no)), batch_no=batch_no, mark=mark)
+        store.append(target.name, batch_no, delta, max_columns=[DEFAULT.ldts], tag=tag)
+        done.append(batch_no)
+    if done:
+        tables_changed(store)
+    return done
 
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        numbers = sorted(r.batch_no for r in batch.select("batch_no").distinct().collect())
-        for b in numbers:
-            if b in store.loads(target.name):
-                continue
-            snapshot = batch.filter(F.col("batch_no") == F.lit(b))
-            existing = store.read(target.name)
-            stage = stage_for(target, snapshot)
-            clock = timestamp_literal(clock_of_batch(b))
-            mark = known_mark(store, target, existing, DEFAULT)
-            delta = rows_to_append(target, [stage], existing, clock, batch_no=b, mark=mark)
-            store.append(target.name, b, delta, max_columns=[DEFAULT.ldts])
-
-    return _start(stream, handler, checkpoint, available_now)
-
-
-def run_to_end(query: StreamingQuery, timeout_seconds: int = 3600) -> None:
-    """Wait for an available-now query to process everything, and surface its failure."""
-    query.awaitTermination(timeout_seconds)
-    error = query.exception()
-    if error is not None:
-        raise error
 
+def run_to_end(query: StreamingQuery, timeout_seconds: int | None = None) -> None:
+    """Wait until an available-now query has processed everything, and surface its failure.
+
+    With a limit, a query that runs longer is stopped and ``TimeoutError`` raised.
+    """
+    if timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
+        query.stop()
+        raise TimeoutError(f"stream {query.id} did not finish within {timeout_seconds} s")
