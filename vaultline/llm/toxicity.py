@@ -144,10 +144,9 @@ def learn_terms(sample: DataFrame, restorer: Restorer) -> dict[str, float]:
     sample = saved(sample.withColumn("copy", F.pandas_udf(key, "long")("text")).dropDuplicates(["copy", "label"]).drop("copy"), "toxicity-sample")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for label, part in batch.groupby("label"):
-                found = Counter(t for text in part["text"] for t in {t for w in set(_WORD.findall(restorer.text(text))) for t in _terms(w)})
-                yield pd.DataFrame({"term": list(found), "label": int(label), "n": list(found.values())})
+        for label, part in ((k, g.iloc[at : at + 200]) for b in batches for k, g in b.groupby("label") for at in range(0, len(g), 200)):
+            found = Counter(t for text in part["text"] for t in {t for w in set(_WORD.findall(restorer.text(text))) for t in _terms(w)})
+            yield pd.DataFrame({"term": list(found), "label": int(label), "n": list(found.values())})
 
     totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
