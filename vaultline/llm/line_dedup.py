@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm.common import BLANK, saved, table
+from vaultline.llm.common import BLANK, bound_batches, saved, table
 from vaultline.llm.hashing import hashed_words, mix, powers
 
 #: Shorter lines, such as headings and greetings, repeat for good reasons and stay.
@@ -101,6 +101,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Lines are numbered from 0; earlier means a smaller (doc_id, line). An exact
     repeat counts too. The earlier line may itself be a repeat.
     """
+    bound_batches(docs.sparkSession)
     place = F.struct("doc_id", "line")
     lines = saved(_long_lines(docs, min_words), "lines")
     different = saved(lines.groupBy("content", "words").agg(F.min(place).alias("place"), F.count("*").alias("n"),

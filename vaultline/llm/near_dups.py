@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultline.llm.common import saved, table
+from vaultline.llm.common import bound_batches, saved, table
 from vaultline.llm.components import connected_components
 from vaultline.llm.hashing import mix, shingles
 
@@ -121,6 +121,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     until no pair is open. Buckets of true copies settle at once, so a bucket's
     pairs are never all listed, and no link is lost.
     """
+    bound_batches(docs.sparkSession)
     signed = saved(_signed(docs), "signatures")
     texts = signed.where("doc_id IS NOT NULL AND content IS NOT NULL")
     nodes = texts.groupBy("content").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultline.llm.common import saved, table
+from vaultline.llm.common import bound_batches, saved, table
 from vaultline.llm.tokens import word_encoder
 
 WINDOW = 2048
@@ -142,6 +142,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
     the end id alone. Repeated rows are packed as often as they occur, a null
     ``doc_id`` stays null, and an empty table gives no rows.
     """
+    bound_batches(docs.sparkSession)
     pieces = saved(cut_pieces(docs, vocabulary, window), "pieces")
     by_task = saved(pieces.groupBy("class", "task").agg(F.count("*").alias("pieces")), "piece-counts")
     histogram = {r["class"]: r["n"] for r in by_task.groupBy("class").agg(F.sum("pieces").alias("n")).collect()}

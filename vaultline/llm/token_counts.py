@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultline.llm.common import saved, table
+from vaultline.llm.common import bound_batches, saved, table
 from vaultline.llm.tokens import byte_encoder
 
 #: Lengths per block of the tail sums.
@@ -28,6 +28,7 @@ def encoded_lengths(docs: DataFrame, ranks_file: str) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"tokens": [len(encode(t, disallowed_special=())) if t else 0 for t in batch["text"]]})
 
+    bound_batches(docs.sparkSession)
     return docs.select("text").mapInPandas(count, "tokens long")
 
 

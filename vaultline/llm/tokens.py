@@ -15,7 +15,7 @@ _LETTER = "a-zªµºß-öø-į"
 _DIGIT = "0-9²³¹¼-¾"
 _PIECE = re.compile(f"[{_LETTER}]+|'(?:s|t|re|ve|m|ll|d)|[{_DIGIT}]|[^\\s{_LETTER}{_DIGIT}]+")
 #: Words whose ids a worker process remembers; beyond that it starts afresh.
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 _BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 

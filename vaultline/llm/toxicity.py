@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm.common import held_out, labelled_sample, saved, table
+from vaultline.llm.common import bound_batches, held_out, labelled_sample, saved, table
 from vaultline.llm.hashing import shingles
 
 #: Labelled documents that the terms are learnt from, at most.
@@ -189,6 +189,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training_documents: int
     texts are scored as empty ones and repeated rows alike; without labels of
     both kinds no term is known and every score is low.
     """
+    bound_batches(docs.sparkSession)
     restorer = Restorer(letter_statistics(docs))
     sample = saved(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
                    .join(labelled_sample(labels, "toxic", training_documents), "doc_id").select("text", "label"), "labelled-texts")
