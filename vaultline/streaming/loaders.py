@@ -24,10 +24,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vaultline.config import DEFAULT
@@ -108,30 +106,20 @@ def load_streamed_snapshots(
     """Land everything a stream has, then load each new snapshot whole; returns their numbers.
 
     ``clock_of_batch`` gives the run clock that dates a snapshot's deletions. A
-    run that stopped half-way goes on from its checkpoint: landed micro-batches
-    are written again under their own name, never twice.
+    run that stopped half-way goes on from its checkpoint; no row lands twice.
     """
-    landing = f"{checkpoint}/landed"
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landing}/micro_batch={batch_id}")
-
-    run_to_end(_start(stream, land, checkpoint, available_now=True))
-    spark = store.spark
-    schema = T.StructType([*stream.schema.fields, T.StructField("micro_batch", T.LongType())])
-    try:
-        landed = spark.read.schema(schema).parquet(landing)
-    except AnalysisException:  # nothing has ever arrived
-        return []
-    numbers = landed.groupBy("batch_no").agg(F.max("micro_batch").alias("last")).orderBy("batch_no").collect()
+    landing = f"{checkpoint}-landed"
+    run_to_end(stream.writeStream.format("parquet").option("path", landing).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
+    landed = store.spark.read.schema(stream.schema).parquet(landing)
     loaded, done = set(store.loads(target.name)), []
-    for batch_no, last in numbers:
-        tag = f"{checkpoint}#{last}"
+    for batch_no, rows in landed.groupBy("batch_no").count().orderBy("batch_no").collect():
+        tag = f"{checkpoint}#{rows} rows"
         if batch_no in loaded:
             if store.load_tag(target.name, batch_no) != tag:
                 raise LateSnapshotRows(f"{target.name}: more rows arrived for snapshot {batch_no}, which is loaded")
             continue
-        stage = stage_for(target, landed.filter(F.col("batch_no") == batch_no).drop("micro_batch"))
+        stage = stage_for(target, landed.filter(F.col("batch_no") == batch_no))
         existing = store.read(target.name)
         mark = known_mark(store, target, existing, DEFAULT)
         delta = rows_to_append(target, [stage], existing, timestamp_literal(clock_of_batch(batch_no)), batch_no=batch_no, mark=mark)
