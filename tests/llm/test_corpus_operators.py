@@ -94,6 +94,17 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert [rows[i].predicted for i in range(200, 204)] == [1, 1, 0, 0]
 
 
+def test_calibration_holds_for_nearly_separate_evidence():
+    import numpy as np
+
+    for seed in range(40):
+        rng = np.random.default_rng(seed)
+        clean = np.where(rng.random(9000) < 0.002, rng.uniform(5, 15, 9000), 0.0)
+        evidence = np.concatenate([clean, rng.gamma(4, 12, 900) + 8])
+        slope, offset = toxicity._calibrate(evidence, np.repeat([0.0, 1.0], [9000, 900]))
+        assert 0.1 < slope < 10 and offset < -2, seed
+
+
 def test_token_totals_at_every_limit(spark):
     lengths = [0, 3, 3, 10, 2000, 5000]
     rows = token_counts.length_histogram(spark.createDataFrame([(n,) for n in lengths], "tokens long")).collect()

@@ -171,13 +171,27 @@ def _evidence(text: str, restorer: Restorer, terms: dict[str, float], heads: set
 
 
 def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, drawn slightly towards a plain one."""
-    x, w = np.stack([evidence, np.ones(len(evidence))], axis=1), np.array([1.0, -3.0])
-    prior = w.copy()
-    for _ in range(30):
+    """Slope and offset of a logistic curve, drawn slightly towards a plain one.
+
+    Newton steps are halved until they lower the loss: whole steps can run away
+    where the evidence separates the labels almost perfectly.
+    """
+    x, prior = np.stack([evidence, np.ones(len(evidence))], axis=1), np.array([1.0, -3.0])
+
+    def loss(w: np.ndarray) -> float:
+        margin = x @ w
+        return float((np.logaddexp(0, margin) - labels * margin).sum() + 0.05 * ((w - prior) ** 2).sum())
+
+    w = prior
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (p - labels) + 0.1 * (w - prior)
-        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope)
+        step, now = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope), loss(w)
+        while loss(w - step) > now and np.abs(step).max() > 1e-9:
+            step = step / 2
+        if np.abs(step).max() <= 1e-9:
+            break
+        w = w - step
     return float(max(w[0], 1e-3)), float(w[1])
 
 
