@@ -50,6 +50,12 @@ def test_business_keys(spark, fields, joined):
     assert int(row.sk) == int.from_bytes(md5(expected_nk)[8:], "big")
 
 
+def test_null_marker_of_older_keys(spark):
+    df = spark.createDataFrame([("1", None), ("1", ""), (None, None), (None, "")], "a string, b string")
+    keys = [bytes(r.k) for r in df.select(surrogate_key(["a", "b"], null_token="^^").alias("k")).collect()]
+    assert keys == [md5("1-^^"), md5("1-"), bytes(16), bytes(16)]
+
+
 def test_published_integer_key_examples(spark):
     df = spark.createDataFrame([("1",), (None,)], "k string")
     got = [int(r.sk) for r in df.select(integer_key(["k"]).alias("sk")).collect()]

@@ -248,3 +248,15 @@ def test_business_link_keeps_ghost_customer_and_drops_dead_hubs(spark):
     out = business_link(lnk, lnk_esat, "hk_oc", [HubRef(o_live, "hk_order"), HubRef(c_live, "hk_customer")])
     assert out.columns == ["hk_oc", "hk_order", "o", "hk_customer", "c", "last_updated", "dv_source"]
     assert sorted((r.o, r.c) for r in out.collect()) == [(10, 1), (13, None)]
+
+
+def test_business_link_with_one_hub_in_two_roles(spark):
+    derived = {"dv_source": "!shop", "last_updated": F.lit("2024-01-01").cast("timestamp_ntz")}
+    orders = stage(spark.createDataFrame([(10, 1, 2), (11, 2, 2)], "o bigint, payer bigint, receiver bigint"), derived=derived,
+                   hashed={"hk_deal": ["o", "payer", "receiver"], "hk_payer": ["payer"], "hk_receiver": ["receiver"]})
+    people = stage(spark.createDataFrame([(1,), (2,)], "c bigint"), derived=derived, hashed={"hk_customer": ["c"]})
+    live = business_hub(hub(people, "hk_customer", ["c"]), esat(people, "hk_customer"), "hk_customer")
+    out = business_link(link(orders, "hk_deal", ["hk_payer", "hk_receiver"]), esat(orders, "hk_deal"), "hk_deal",
+                        [HubRef(live, "hk_customer", "hk_payer", "payer_"), HubRef(live, "hk_customer", "hk_receiver", "receiver_")])
+    assert out.columns == ["hk_deal", "hk_payer", "payer_c", "hk_receiver", "receiver_c", "last_updated", "dv_source"]
+    assert sorted((r.payer_c, r.receiver_c) for r in out.collect()) == [(1, 2), (2, 2)]

@@ -59,13 +59,14 @@ def joined_key_text(
     fields: FieldSpec | Sequence[FieldSpec],
     schema: T.StructType | None = None,
     config: VaultConfig = DEFAULT,
+    null_token: str = "",
 ) -> tuple[Column, str]:
-    """The separator-joined text of a business key and the all-empty text it equals."""
+    """The separator-joined text of a business key and the text of one with only empty fields."""
     items = _as_list(fields)
     if not items:
         raise ValueError("a business key needs at least one field")
     types = _field_types(schema)
-    parts = [F.coalesce(_field_text(f, types), F.lit("")) for f in items]
+    parts = [F.coalesce(_field_text(f, types), F.lit(null_token)) for f in items]
     sep = config.key_separator
     return F.concat_ws(sep, *parts), sep * (len(items) - 1)
 
@@ -89,10 +90,18 @@ def surrogate_key(
     fields: FieldSpec | Sequence[FieldSpec],
     schema: T.StructType | None = None,
     config: VaultConfig = DEFAULT,
+    null_token: str = "",
 ) -> Column:
-    """16-byte MD5 of the joined business key; an empty key gives the ghost key."""
+    """16-byte MD5 of the joined business key; an empty key gives the ghost key.
+
+    ``null_token`` stands for NULL fields of a key that is not empty, for
+    vaults whose stored keys were hashed with such a marker.
+    """
     joined, empty = joined_key_text(fields, schema, config)
-    return F.coalesce(F.unhex(F.md5(F.nullif(joined, F.lit(empty)))), zero_key(config))
+    text = F.nullif(joined, F.lit(empty))
+    if null_token:
+        text = F.when(text.isNotNull(), joined_key_text(fields, schema, config, null_token)[0])
+    return F.coalesce(F.unhex(F.md5(text)), zero_key(config))
 
 
 def integer_key(

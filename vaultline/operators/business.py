@@ -83,11 +83,16 @@ def business_hub(
 
 @dataclass(frozen=True)
 class HubRef:
-    """One hub of a business link: its business hub, its key, and the link column naming it."""
+    """One hub of a business link: its business hub, its key, and the link column naming it.
+
+    ``prefix`` goes before the hub's column names, so one hub can play several
+    roles in a link, such as billing and shipping customer.
+    """
 
     business_hub: DataFrame
     hk: str
     fk: str | None = None
+    prefix: str = ""
 
     @property
     def link_column(self) -> str:
@@ -113,7 +118,8 @@ def business_link(
     )
     out = current.alias("l")
     selected = [F.col(f"l.{hk}").alias(hk)]
-    seen = {hk.lower(), config.ldts.lower(), config.source.lower()}
+    own = {hk.lower(), config.ldts.lower(), config.source.lower()}
+    seen = set(own)
     for i, ref in enumerate(hubs):
         alias = f"h{i}"
         bh = ref.business_hub.alias(alias)
@@ -122,10 +128,11 @@ def business_link(
             selected.append(F.col(f"l.{ref.link_column}").alias(ref.link_column))
             seen.add(ref.link_column.lower())
         for c in ref.business_hub.columns:
-            if c.lower() in seen or c.lower() == ref.hk.lower():
+            name = ref.prefix + c
+            if c.lower() in own | {ref.hk.lower()} or name.lower() in seen:
                 continue
-            seen.add(c.lower())
-            selected.append(F.col(f"{alias}.{c}").alias(c))
+            seen.add(name.lower())
+            selected.append(F.col(f"{alias}.{c}").alias(name))
     selected += [F.col(f"l.{config.ldts}").alias(config.ldts), F.col(f"l.{config.source}").alias(config.source)]
     return out.select(*selected)
 
