@@ -154,6 +154,13 @@ def test_repeated_lines_match_brute_force(spark):
     assert len(rest) == len(texts) + len(ODD) and sum(r.lines_dropped for r in rest) == len(got)
 
 
+def test_short_lines_go_only_as_exact_repeats(spark):
+    texts = ["Free to share.\n\nfirst own line\nyes", "Free to share.\n\nsecond own line\nyes", "yes\n \nFree to  share.\nyes", "Free to share"]
+    rows = {r.doc_id: r for r in line_dedup.without_repeated_lines(frame(spark, texts)).collect()}
+    assert [rows[i].text for i in range(4)] == [texts[0], "\nsecond own line", " ", texts[3]]
+    assert [rows[i].lines_dropped for i in range(4)] == [0, 2, 3, 0]
+
+
 def test_exact_duplicates_ignore_runs_of_blanks(spark):
     texts = ["a  b", "a\n\tb", "a b ", None, "", "c", "a b"]
     rows = {r.doc_id: r for r in exact_dedup.exact_duplicates(frame(spark, texts)).collect()}

@@ -1,5 +1,9 @@
 """Removing lines that repeat an earlier line, up to one changed, added or missing word.
 
+Lines of the same words are repeats at any length; white space between and
+around words does not count. Other lines must be long enough for one word to
+make little difference.
+
 A line's deletion neighbourhood is the line without each one of its words.
 Two lines lie within one edit exactly if both lose the same position and
 agree, or one is what the other becomes by losing a word. The neighbourhoods
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from vaultline.llm.common import BLANK, bound_batches, saved, table
 from vaultline.llm.hashing import hashed_words, mix, powers
 
-#: Shorter lines, such as headings and greetings, repeat for good reasons and stay.
+#: In shorter lines one other word makes another line, so only their exact repeats go.
 MIN_WORDS = 10
 _SAME, _GAP, _HEAD, _TAIL = (mix(np.array([k], np.uint64))[0] for k in range(1, 5))
 
@@ -43,8 +47,8 @@ class _Runs:
         return self.sums[:-1] + (self.sums[-1] - self.sums[1:]) * self.down[1]
 
 
-def _long_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, line, words, content, halves) of every line with enough words."""
+def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, line, words, content, halves) of every line that is not blank; shorter ones have no halves."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -54,7 +58,7 @@ def _long_lines(docs: DataFrame, min_words: int) -> DataFrame:
                 at, words = hashed_words(data)
                 breaks = np.flatnonzero(np.frombuffer(data, np.uint8) == 10)
                 edges = np.concatenate(([0], np.searchsorted(at, breaks), [len(words)]))
-                lines = np.flatnonzero(np.diff(edges) >= min_words)
+                lines = np.flatnonzero(np.diff(edges))
                 start, end = edges[lines], edges[lines + 1]
                 n, runs = end - start, _Runs(words)
                 halves = []
@@ -63,7 +67,7 @@ def _long_lines(docs: DataFrame, min_words: int) -> DataFrame:
                     halves += [mix(runs.run(start, start + half) + size * _HEAD), mix(runs.run(end - half, end) + size * _TAIL)]
                 parts.append(pd.DataFrame({"doc_id": doc_id, "line": lines, "words": n,
                                            "content": mix(runs.run(start, end)).view(np.int64),
-                                           "halves": list(np.stack(halves, axis=1).view(np.int64)) if len(lines) else []}))
+                                           "halves": [h if k >= min_words else h[:0] for h, k in zip(np.stack(halves, axis=1).view(np.int64), n)]}))
             yield pd.concat(parts) if parts else pd.DataFrame()
 
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
@@ -96,14 +100,16 @@ def within_one_edit(left: list[str], right: list[str]) -> bool:
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, line) of every line for which an earlier line lies within one edit.
+    """(doc_id, line) of every line that repeats an earlier one.
 
-    Lines are numbered from 0; earlier means a smaller (doc_id, line). An exact
-    repeat counts too. The earlier line may itself be a repeat.
+    That is a line of the same words or, if both have at least ``min_words``,
+    one within one edit. Blank lines are no repeats. Lines are numbered from 0;
+    earlier means a smaller (doc_id, line). The earlier line may itself be a
+    repeat.
     """
     bound_batches(docs.sparkSession)
     place = F.struct("doc_id", "line")
-    lines = saved(_long_lines(docs, min_words), "lines")
+    lines = saved(_lines(docs, min_words), "lines")
     different = saved(lines.groupBy("content", "words").agg(F.min(place).alias("place"), F.count("*").alias("n"),
                                                             F.first("halves").alias("halves")), "different-lines")
     copies = (lines.join(different.where("n > 1").select("content", "words", "place"), ["content", "words"])
@@ -150,8 +156,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated lines cut out of ``text``, and ``lines_dropped``.
 
-    Only lines of at least ``min_words`` words take part, and the earliest of
-    similar lines stays. All rows and other columns stay; a text of repeats
+    The earliest of equal lines stays, and so does the earliest of similar lines
+    of at least ``min_words`` words. Blank lines stay. All rows and other columns stay; a text of repeats
     only becomes empty. Null and empty texts and rows without an id stay as
     they are. Rows that share an id count as one document.
     """
