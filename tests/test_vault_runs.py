@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from vaultline.jobs.common import open_vault
 from vaultline.plans.loading import (
     LoadStopped,
@@ -171,3 +173,29 @@ def test_snapshot_cut_into_files_loads_like_one_file(spark, small, tmp_path):
     crm.where("batch_no = 3").limit(2).write.mode("append").parquet(f"{source}/crm_customer.parquet")
     with pytest.raises(LateSnapshotRows):
         load_streamed_snapshots(*args)
+
+
+def test_streamed_snapshots_wait_until_complete(spark, small, tmp_path):
+    from vaultline.jobs.streams import CRM_EFFECTIVITY, _logged, crm_effectivity_from_stream
+    from vaultline.sources.extracts import ExtractDir
+    from vaultline.sources.store import VaultStore
+    from vaultline.streaming.loaders import extract_stream, load_streamed_snapshots
+
+    crm, log = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("crm_customer", "extract_log"))
+    log = log.withColumn("status", F.expr("if(batch_no = 3, 'partial', status)"))
+    early = F.expr("batch_no NOT IN (3, 8) OR crc32(cust_no) % 2 = 0")  # half of two snapshots is missing
+    source = _copied(spark, small, tmp_path / "source", crm_customer=crm.where(early), extract_log=log.where("batch_no < 8"))
+    extracts, store = ExtractDir(spark, source), VaultStore(spark, str(tmp_path / "vault"))
+
+    def load():
+        logged = _logged(extracts, "crm.customer")
+        return load_streamed_snapshots(store, CRM_EFFECTIVITY, extract_stream(extracts, "crm.customer"),
+                                       lambda b: logged[b].loaded_at, str(tmp_path / "checkpoint"), logged)
+
+    assert load() == [1, 2, 4, 5, 6, 7]
+    crm.where("batch_no = 8").where(~F.coalesce(early, F.lit(False))).write.mode("append").parquet(f"{source}/crm_customer.parquet")
+    log.where("batch_no = 8").write.mode("append").parquet(f"{source}/extract_log.parquet")
+    assert load() == [8]
+    whole = _copied(spark, small, tmp_path / "whole", crm_customer=crm.where("batch_no <> 3"), extract_log=log)
+    got, expected = store.read(CRM_EFFECTIVITY.name), crm_effectivity_from_stream(spark, whole)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()

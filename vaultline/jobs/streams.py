@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultline.plans.model import BY_NAME, CRM, ERP, LINE, ORDER
-from vaultline.sources.extracts import ExtractDir, batch_catalog
+from vaultline.sources.extracts import BatchInfo, ExtractDir, batch_catalog
 from vaultline.sources.scratch import new_workspace
 from vaultline.sources.store import VaultStore
 from vaultline.streaming.loaders import (
@@ -30,6 +30,11 @@ def _setup(spark: SparkSession, source_dir: str, name: str) -> tuple[ExtractDir,
     return ExtractDir(spark, source_dir), VaultStore(spark, f"{root}/vault"), f"{root}/checkpoint"
 
 
+def _logged(extracts: ExtractDir, source: str) -> dict[int, BatchInfo]:
+    """What the extract log says of each snapshot of a source."""
+    return {batch_no: info for (batch_no, name), info in batch_catalog(extracts).items() if name == source}
+
+
 def customer_hub_from_streams(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer hub kept current from the CRM and ERP extracts read as streams."""
     ex, store, checkpoint = _setup(spark, source_dir, "stream-customer-hub")
@@ -51,14 +56,14 @@ def order_status_sat_from_stream(spark: SparkSession, source_dir: str) -> DataFr
     """Order status versions appended from order snapshots read as a stream."""
     ex, store, checkpoint = _setup(spark, source_dir, "stream-order-status")
     target = BY_NAME["order_status_sat_history"]
-    catalog = batch_catalog(ex)
-    load_streamed_snapshots(store, target, extract_stream(ex, ORDER), lambda b: catalog[(b, ORDER)].loaded_at, checkpoint)
+    logged = _logged(ex, ORDER)
+    load_streamed_snapshots(store, target, extract_stream(ex, ORDER), lambda b: logged[b].loaded_at, checkpoint, logged)
     return store.read(target.name)
 
 
 def crm_effectivity_from_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """CRM customer effectivity maintained from snapshots arriving as a stream."""
     ex, store, checkpoint = _setup(spark, source_dir, "stream-crm-esat")
-    catalog = batch_catalog(ex)
-    load_streamed_snapshots(store, CRM_EFFECTIVITY, extract_stream(ex, CRM), lambda b: catalog[(b, CRM)].loaded_at, checkpoint)
+    logged = _logged(ex, CRM)
+    load_streamed_snapshots(store, CRM_EFFECTIVITY, extract_stream(ex, CRM), lambda b: logged[b].loaded_at, checkpoint, logged)
     return store.read(CRM_EFFECTIVITY.name)

@@ -17,12 +17,14 @@ loads after the stored ones.
   snapshot anywhere, so their rows are first landed on shared storage. When the
   stream has delivered all there is, each snapshot (``batch_no``) is loaded as a
   whole, in order, as load number ``batch_no``. Rows that arrive for a snapshot
-  loaded before raise ``LateSnapshotRows``.
+  loaded before raise ``LateSnapshotRows``. Landed snapshots wait until the
+  extract log lists them, and effectivity loads skip those it marks as partial.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +34,11 @@ from vaultline.config import DEFAULT
 from vaultline.operators.clock import timestamp_literal
 from vaultline.plans.loading import known_mark, tables_changed
 from vaultline.plans.model import Target, rows_to_append, stage_for
-from vaultline.sources.extracts import ExtractDir, declared_schema, table_name
+from vaultline.sources.extracts import BatchInfo, ExtractDir, declared_schema, table_name
 from vaultline.sources.store import VaultStore
 
+_LOG = logging.getLogger(__name__)
+
 
 class LateSnapshotRows(RuntimeError):
     """Rows arrived for a snapshot that is already loaded."""
@@ -102,23 +106,39 @@ def load_streamed_snapshots(
     stream: DataFrame,
     clock_of_batch: Callable[[int], str],
     checkpoint: str,
+    logged: Mapping[int, BatchInfo] | None = None,
 ) -> list[int]:
     """Land everything a stream has, then load each new snapshot whole; returns their numbers.
 
     ``clock_of_batch`` gives the run clock that dates a snapshot's deletions. A
     run that stopped half-way goes on from its checkpoint; no row lands twice.
+
+    ``logged`` is what the extract log says of each snapshot of the source, read
+    before this call, so that all files of a listed snapshot land here. The
+    target waits before a snapshot that is not listed or has not landed. Targets
+    that read missing keys as deleted skip partial snapshots, for good once a
+    later one is loaded. Without ``logged``, the caller vouches that the stream
+    holds whole snapshots only.
     """
     landing = f"{checkpoint}-landed"
     run_to_end(stream.writeStream.format("parquet").option("path", landing).option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())
     landed = store.spark.read.schema(stream.schema).parquet(landing)
     loaded, done = set(store.loads(target.name)), []
-    for batch_no, rows in landed.groupBy("batch_no").count().orderBy("batch_no").collect():
-        tag = f"{checkpoint}#{rows} rows"
+    counts = {r["batch_no"]: r["count"] for r in landed.groupBy("batch_no").count().orderBy("batch_no").collect()}
+    for batch_no in counts if logged is None else sorted({*counts, *logged}):
+        tag = f"{checkpoint}#{counts.get(batch_no, 0)} rows"
         if batch_no in loaded:
             if store.load_tag(target.name, batch_no) != tag:
                 raise LateSnapshotRows(f"{target.name}: more rows arrived for snapshot {batch_no}, which is loaded")
             continue
+        if logged is not None:
+            known = logged.get(batch_no)
+            if target.reads_snapshots and (batch_no < max(loaded, default=batch_no) or known and not known.complete):
+                continue
+            if known is None or batch_no not in counts:
+                _LOG.warning("%s waits for snapshot %s to be %s", target.name, batch_no, "delivered" if known else "logged")
+                break
         stage = stage_for(target, landed.filter(F.col("batch_no") == batch_no))
         existing = store.read(target.name)
         mark = known_mark(store, target, existing, DEFAULT)
