@@ -62,6 +62,21 @@ def test_neighbours_rank_by_inner_product(spark):
     assert hits >= 14
 
 
+def test_neighbours_are_found_beside_vectors_of_other_lengths(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(1000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 5
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(rows, "vec_id % 20 = 0").collect()}
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {(q, int(i)) for q in range(0, 1000, 20) for i in np.argsort(-scores[q])[:20]}
+    assert len(found & best) >= 0.9 * len(best)
+
+
 def test_personal_data_has_places_in_code_points(spark):
     docs = frame(spark, ["é a@b.c_d@e.fr 1.2.3.4.5.6.7.8 300.1.1.1", "4111 1111 1111 1111 +1 (988) 555-2485 or 4111111111111112", None, "7 " * 3000])
     rows = {r.doc_id: r for r in pii.personal_data(docs).collect()}

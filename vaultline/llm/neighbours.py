@@ -41,21 +41,20 @@ def axis_scores(units: np.ndarray, table_no: int) -> np.ndarray:
     return np.concatenate([units, -units], axis=1)
 
 
-def _lifted(vectors: np.ndarray, norms: np.ndarray, longest: float | None) -> np.ndarray:
-    """Unit vectors whose angles order like the inner products.
+def _units(vectors: np.ndarray) -> np.ndarray:
+    """The directions of the rows, padded with zeros to a power of two.
 
-    Stored vectors are scaled by the longest norm and get one more component
-    that fills them up to length 1; queries (``longest`` None) get a zero there.
+    Stored vectors are filed by direction, each length on its own scale. On one
+    scale for all, a single long vector would push the others out of the
+    buckets that queries visit.
     """
     out = np.zeros((len(vectors), 1 << vectors.shape[1].bit_length()))
-    scaled = vectors / (norms[:, None] if longest is None else longest)
-    out[:, : vectors.shape[1]] = scaled
-    if longest is not None:
-        out[:, vectors.shape[1]] = np.sqrt(np.maximum(0.0, 1 - (scaled**2).sum(axis=1)))
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # squares neither overflow nor vanish
+    out[:, : vectors.shape[1]] = scaled / np.sqrt((scaled**2).sum(axis=1, keepdims=True))
     return out
 
 
-def _filed(vectors: DataFrame, tables: int, probes: int | None, longest: float | None) -> DataFrame:
+def _filed(vectors: DataFrame, tables: int, probes: int | None) -> DataFrame:
     """Each vector once per table and visited bucket; ``probes`` None visits all."""
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -64,7 +63,7 @@ def _filed(vectors: DataFrame, tables: int, probes: int | None, longest: float |
                 for at in range(0, len(batch), 2000):
                     part = batch.iloc[at : at + 2000]
                     data = np.frombuffer(b"".join(part["vector"]), np.float64).reshape(len(part), -1)
-                    units = _lifted(data, np.sqrt((data**2).sum(axis=1)), longest)
+                    units = _units(data)
                     for t in range(tables):
                         scores = axis_scores(units, t)
                         count = min(probes or scores.shape[1], scores.shape[1])
@@ -98,10 +97,10 @@ def _best(k: int):
     return best
 
 
-def _search(queries: DataFrame, stored: DataFrame, k: int, tables: int, probes: int | None, longest: float) -> DataFrame:
+def _search(queries: DataFrame, stored: DataFrame, k: int, tables: int, probes: int | None) -> DataFrame:
     """The best ``k`` of each query in each bucket it visits."""
     key = ["size", "table_no", "axis"]
-    filed, asked = saved(_filed(stored, tables, 1, longest), "filed"), saved(_filed(queries, tables, probes, None), "asked")
+    filed, asked = saved(_filed(stored, tables, 1), "filed"), saved(_filed(queries, tables, probes), "asked")
     # A full bucket becomes a grid: each part of its vectors meets each part of its queries.
     grid = (filed.groupBy(key).agg(F.ceil(F.count("*") / PART).alias("rows"))
             .join(asked.groupBy(key).agg(F.ceil(F.count("*") / PART).alias("columns")), key))
@@ -133,18 +132,16 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, tables: int = TABLES
         return values.map(lambda v: np.asarray(v, np.float64).tobytes())
 
     rows = saved(vectors.where(usable).select(F.col("vec_id").cast("long").alias("id"), value.alias("value"))
-                 .groupBy("id").agg(F.min("value").alias("value")).select("id", packed("value").alias("vector"),
-                 F.sqrt(F.aggregate("value", F.lit(0.0), lambda s, x: s + x * x)).alias("norm"), F.size("value").alias("size")), "vectors")
-    longest = rows.agg(F.max("norm")).first()[0] or 1.0
+                 .groupBy("id").agg(F.min("value").alias("value")).select("id", packed("value").alias("vector"), F.size("value").alias("size")), "vectors")
     stored = rows.select("id", "vector")
     queries = rows.where(F.expr(is_query.replace("vec_id", "id"))).select("id", "vector", "size")
-    found = saved(_search(queries.drop("size"), stored, k, tables, probes, longest), "found")
+    found = saved(_search(queries.drop("size"), stored, k, tables, probes), "found")
     others = rows.groupBy("size").agg((F.count("*") - 1).alias("others"))
     counts = found.groupBy(F.col("query_id").alias("id")).agg(F.count_distinct("vec_id").alias("n"))
     short = saved(queries.join(others, "size").join(counts, "id", "left")
                   .where(F.coalesce("n", F.lit(0)) < F.least(F.lit(k), "others")).select("id", "vector"), "short")
     if not short.isEmpty():
-        found = found.union(_search(short, stored, k, 1, None, longest)).distinct()
+        found = found.union(_search(short, stored, k, 1, None)).distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
