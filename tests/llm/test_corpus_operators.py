@@ -109,6 +109,15 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert [rows[i].predicted for i in range(200, 204)] == [1, 1, 0, 0]
 
 
+def test_insults_are_found_in_spaced_out_text(spark):
+    texts = [prose(i, 80) + (" grumbold " if i % 4 == 0 else " ") + prose(-i, 20) for i in range(200)]
+    hidden = ["g r u m b 0 l d", "9-r-u-m-8-0-1-d", " ".join("yougrumbold"), " ".join(prose(5, 9).replace(" ", "") + "grumb0ld" + "kador" * 9)]
+    clean = [" ".join(prose(6, 12).replace(" ", "")), "1 2 3 4 5 6 7 8 9"]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    rows = {r.doc_id: r for r in toxicity.toxicity_scores(frame(spark, texts + hidden + clean), labels).collect()}
+    assert [rows[i].predicted for i in range(200, 206)] == [1, 1, 1, 1, 0, 0]
+
+
 def test_calibration_holds_for_nearly_separate_evidence():
     import numpy as np
 

@@ -4,7 +4,8 @@ A noisy channel explains odd spellings: letters replaced by digits or signs,
 repeated, or spaced out. The Viterbi algorithm finds the most likely letters
 behind each odd spelling under a character model of the whole corpus. The
 restored text is scored by the words, and beginnings of words, that mark
-labelled toxic documents.
+labelled toxic documents. Those words are also found where several words were
+spaced out together and nothing shows where one ends.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +29,7 @@ TRAINING_DOCUMENTS = 20_000
 #: Terms kept, at most.
 TERMS = 2_000
 PREFIXES = (4, 5, 6)
-#: Longer runs without a blank are no disguised words.
+#: Longer runs without a blank are no disguised words. Spaced letters may go on for any length.
 LONGEST_WORD = 40
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xDF, 0x100)))
@@ -39,8 +40,11 @@ _SIZE = 64  # letters and the word end, rounded up
 #: What a sign may stand for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "il",
               "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou"}
+#: Each letter with the signs that may stand for it.
+_SPELT = {x: x + "".join(c for c, letters in STANDS_FOR.items() if x in letters) for x in LETTERS}
 _L, _S = "a-zß-ÿ", r"0134578@$!|+(€*9"
-ODD = re.compile(rf"[{_L}][{_S}]{{1,3}}[{_L}]|(?<!\S)[{_S}]{{1,2}}[{_L}]|([{_L}])\1\1|(?<!\S)[{_L}](?:[ ._-][{_L}]){{3,}}(?!\w)")
+ODD = re.compile(rf"[{_L}][{_S}]{{1,3}}[{_L}]|(?<!\S)[{_S}]{{1,2}}[{_L}]|([{_L}])\1\1|"
+                 rf"(?P<spaced>(?<!\S)(?=(?:[{_S}][ ._-])*[{_L}])[{_L}{_S}](?:[ ._-][{_L}{_S}]){{3,}}(?!\w))")
 _WORD = re.compile(f"[{_L}]+")
 
 
@@ -74,14 +78,20 @@ class Restorer:
         pairs = counts.sum(axis=0)
         single = pairs.sum(axis=0) + 1.0
         backed = (pairs + 5 * single / single.sum()) / (pairs.sum(axis=1, keepdims=True) + 5)
-        self.cost = -np.log((counts + 5 * backed) / (counts.sum(axis=2, keepdims=True) + 5)).astype(np.float32)
-        self.word = lru_cache(100_000)(self._word)
+        self.__setstate__((-np.log((counts + 5 * backed) / (counts.sum(axis=2, keepdims=True) + 5)).astype(np.float32), []))
 
-    def __getstate__(self) -> np.ndarray:
-        return self.cost
+    def __getstate__(self) -> tuple[np.ndarray, list[str]]:
+        return self.cost, self.known
 
-    def __setstate__(self, cost: np.ndarray) -> None:
-        self.cost, self.word = cost, lru_cache(100_000)(self._word)
+    def __setstate__(self, state: tuple[np.ndarray, list[str]]) -> None:
+        self.cost, self.word = state[0], lru_cache(100_000)(self._word)
+        self.know(state[1])
+
+    def know(self, words: Iterable[str]) -> None:
+        """Look for these words in spaced-out text, longer ones first."""
+        self.known = sorted(words, key=lambda w: (-len(w), w))
+        spelt = ("".join(f"[{re.escape(_SPELT[x])}]" for x in w) for w in self.known)
+        self.pattern = re.compile("|".join(spelt) or "(?!)")
 
     def _word(self, odd: str) -> str:
         """The cheapest path through the lattice of possible letters of one odd spelling.
@@ -107,6 +117,21 @@ class Restorer:
             paths = following
         return min((cost + self.cost[a, b, 0], text) for (a, b), (cost, text) in paths.items())[1] + ending
 
+    def spaced(self, run: str) -> str:
+        """The words behind letters and signs that stand apart, such as ``y 0 u a n d m e``.
+
+        Known words become words of their own wherever they stand; what lies
+        between them is restored piece by piece.
+        """
+        letters, out, done = run[::2], [], 0
+        for match in [*self.pattern.finditer(letters), None]:
+            start, end = match.span() if match else (len(letters), len(letters))
+            out += [self.word(letters[at : min(at + LONGEST_WORD, start)]) for at in range(done, start, LONGEST_WORD)]
+            if match:
+                out.append(next(w for w in self.known if len(w) == end - start and all(c in _SPELT[x] for c, x in zip(match[0], w))))
+            done = end
+        return " ".join(out)
+
     def text(self, text: str) -> str:
         """Lower-case text with every odd spelling restored."""
         text = text.lower()
@@ -115,6 +140,10 @@ class Restorer:
             start, end = match.span()
             if start < done:
                 continue
+            if match["spaced"]:
+                out += [text[done:start], self.spaced(match["spaced"])]
+                done = end
+                continue
             while start > done and not text[start - 1].isspace() and end - start <= LONGEST_WORD:
                 start -= 1
             while end < len(text) and not text[end].isspace() and end - start <= LONGEST_WORD:
@@ -209,6 +238,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training_documents: int
                    .join(labelled_sample(labels, "toxic", training_documents), "doc_id").select("text", "label"), "labelled-texts")
     terms = learn_terms(sample, restorer)
     heads = {t.rstrip("$")[:4] for t in terms}
+    restorer.know(t[:-1] for t in terms if t.endswith("$") and len(t) > min(PREFIXES))
 
     @F.pandas_udf("double")
     def evidence(texts: pd.Series) -> pd.Series:
