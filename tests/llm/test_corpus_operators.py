@@ -92,6 +92,12 @@ def test_near_duplicates_are_linked(spark):
     assert [r.doc_id for r in rows.values() if not r.kept and r.class_size == 3]
 
 
+def test_a_passage_repeated_in_one_copy_does_not_hide_it(spark):
+    texts = [f"{prose(k, 1000)} {' '.join([prose(-k, 16)] * times)}" for k in range(1, 5) for times in (1, 200)]
+    rows = {r.doc_id: r.class_id for r in near_dups.near_duplicates(frame(spark, texts)).collect()}
+    assert rows == {i: i - i % 2 for i in range(8)}
+
+
 def test_signatures_estimate_similarity():
     import numpy as np
 

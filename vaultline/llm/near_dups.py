@@ -5,6 +5,8 @@ arrive as Poisson processes with rates in proportion to their weights; each
 register of a signature keeps the shingle that arrives first. Two signatures
 agree in a register with the probability Jaccard similarity of the texts.
 Arrivals are drawn only up to the time by which all registers are full.
+Texts that repeat shingles get a second signature with equal weights, under
+which a passage repeated in one copy only does not part it from the others.
 Signatures are cut into bands; texts that agree in a band are compared exactly.
 """
 
@@ -55,16 +57,23 @@ def signature(elements: np.ndarray, weights: np.ndarray, registers: int) -> np.n
 
 
 def band_keys(text: str | None) -> tuple[int, list[int]] | None:
-    """A hash of the weighted shingle set and one key per band; None for a text without words."""
+    """A hash of the weighted shingle set and one key per band; None for a text without words.
+
+    A text that repeats shingles has the keys of two signatures: by weight, and
+    by equal weights as texts without repeats have them.
+    """
     elements, counts = np.unique(shingles(text), return_counts=True)
     if not len(elements):
         return None
     whole = mix(elements + counts.astype(np.uint64) * _STEP).sum(dtype=np.uint64)
-    bands = signature(elements, counts.astype(float), BANDS * ROWS).reshape(BANDS, ROWS)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for k in range(ROWS):
-        keys = mix(keys * _STEP + bands[:, k])
-    return int(whole.view(np.int64)), keys.view(np.int64).tolist()
+    found = []
+    for weights in [counts] if counts.max() == 1 else [counts, np.ones(len(elements))]:
+        bands = signature(elements, weights.astype(float), BANDS * ROWS).reshape(BANDS, ROWS)
+        keys = np.arange(BANDS, dtype=np.uint64)
+        for k in range(ROWS):
+            keys = mix(keys * _STEP + bands[:, k])
+        found += keys.view(np.int64).tolist()
+    return int(whole.view(np.int64)), found
 
 
 def _signed(docs: DataFrame) -> DataFrame:
