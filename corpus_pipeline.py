@@ -24,11 +24,26 @@ from vaultline.llm.packing import pack
 from vaultline.llm.toxicity import toxicity_scores
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with an own ``doc_id`` in each row that had none, and ``unnamed``, which tells those rows."""
+    # Counting down from far below zero keeps clear of the ids in use.
+    own = F.lit(-(1 << 62)) - F.monotonically_increasing_id()
+    unnamed = saved(docs.where("doc_id IS NULL").withColumn("doc_id", own), "unnamed")
+    return (docs.where("doc_id IS NOT NULL").withColumn("unnamed", F.lit(False))
+            .unionByName(unnamed.withColumn("unnamed", F.lit(True))))
+
+
+def without_ids(named: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns as they were before ``with_ids``."""
+    return named.withColumn("doc_id", F.when(~F.col("unnamed"), F.col("doc_id"))).select(*columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not predicted to be toxic; rows without an id or text are scored too."""
-    scores = toxicity_scores(docs, table(spark, sf_dir, "labels"))
+    named = with_ids(docs)
+    scores = toxicity_scores(named, table(spark, sf_dir, "labels"))
     toxic = scores.where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(named.join(toxic, "doc_id", "left_anti"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +63,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    sizes = saved(word_sizes(docs), "sizes")
+    named = with_ids(docs)
+    sizes = saved(word_sizes(named), "sizes")
     copies = mix(sizes, saved(source_targets(sizes), "targets")).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     repeated = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return docs.join(copies, "doc_id").withColumn("copy", repeated).select(*docs.columns)
+    return without_ids(named.join(copies, "doc_id").withColumn("copy", repeated), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

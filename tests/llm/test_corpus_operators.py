@@ -214,6 +214,22 @@ def test_quality_rules_tell_junk_from_prose(spark):
     assert all(r.predicted == (r.doc_id % 3 > 0) for r in rows if r.held_out and r.doc_id < 300)
 
 
+def test_pipeline_stages_treat_documents_without_id_alike(spark, tmp_path):
+    import corpus_pipeline
+
+    rows = [(i, prose(i, 80) + (" grumbold " if i % 4 == 0 else " ") + prose(-i, 20), "a") for i in range(200)]
+    rows += [(None, prose(i, 90 + i % 7) + (" grumbold" if i == 300 else ""), "a") for i in range(300, 306)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    left = sorted(r[1] for r in rows if r[0] is None and "grumbold" not in r[1])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).cache()
+        assert sorted(r.text for r in docs.where("doc_id IS NULL").collect()) == left, name
+        assert docs.count() == 155, name
+    pieces = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
+    assert pieces.where("doc_id IS NULL AND start = 0").count() == len(left)
+
+
 def test_empty_tables(spark):
     docs, labels = frame(spark, []), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
