@@ -18,8 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     stars = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .where("a <> b").distinct(), "edges")
-    before = None
     while True:
+        before = stars
         both = stars.union(stars.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -28,9 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = (large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(lowest.select("a", F.col("low").alias("b"))).distinct())
         stars = saved(small, "edges")
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
-        if now == before:
+        if stars.count() == before.count() and stars.join(before, ["a", "b"], "left_anti").isEmpty():
             break
-        before = now
     roots = stars.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

@@ -114,6 +114,56 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return chosen.dropDuplicates(["doc_id"]).mapInPandas(cut, "node long, shingles binary")
 
 
+def _shingle_rows(sets: DataFrame) -> DataFrame:
+    """One row per text and shingle, with the columns of ``sets`` and the text's number of shingles ``size``."""
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 50):
+                part = batch.iloc[at : at + 50]
+                found = [np.frombuffer(x, np.int64) for x in part["shingles"]]
+                sizes = np.array([len(x) for x in found])
+                rows = part.drop(columns="shingles").assign(size=sizes)
+                yield rows.loc[rows.index.repeat(sizes)].assign(shingle=np.concatenate(found))
+
+    others = sets.drop("shingles")
+    return sets.select(*others.columns, "shingles").mapInPandas(
+        unpack, others.schema.add("size", "long").add("shingle", "long"))
+
+
+def _open_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs of texts (node, component, shingles) of different components that may still be similar.
+
+    Similar texts of n and m shingles share 4/9 (n + m) of them. So whichever
+    n - 4/9 (n + m) + 1 shingles are taken from the first, the second holds one
+    of them. The rarest are taken: copies with changes of their own then only
+    meet those that share a change, not their whole group. Of two components
+    the smaller one looks for texts in the larger.
+    """
+    share, step = SIMILARITY / (1 + SIMILARITY), np.log(1.05)
+    weight = texts.groupBy("component").agg(F.struct(F.count("*").alias("n"), "component").alias("weight"))
+    rows = saved(_shingle_rows(texts.join(weight, "component").select("node", "weight", "shingles")), "shingle-rows")
+    spread = (rows.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("weight").alias("least"), F.max("weight").alias("most"))
+              .where("least <> most").select("shingle", "texts", "most"))
+    # Shingles of one component only are the rarest: they come first and find nothing.
+    common = saved(rows.join(spread, "shingle"), "common-shingles")
+    of_text = Window.partitionBy("node")
+    before = F.col("size") - F.count("*").over(of_text) + F.row_number().over(of_text.orderBy("texts", "shingle")) - 1
+    longest = (F.col("size") - F.col("before")) / share - F.col("size") + 1e-6
+    shortest = F.col("size") * SIMILARITY - 1e-6
+
+    def band(size):
+        return F.floor(F.log(F.greatest(size, F.lit(1.0))) / step)
+
+    probes = (common.withColumn("before", before).withColumns({"longest": longest, "shortest": shortest})
+              .where("longest >= shortest AND weight < most")
+              .select("shingle", F.col("node").alias("x"), F.col("weight").alias("of_x"), "longest", "shortest",
+                      F.explode(F.sequence(band(F.col("shortest")), band(F.col("longest")))).alias("band")))
+    held = common.select("shingle", "node", "weight", "size", band(F.col("size").cast("double")).alias("band"))
+    return (probes.join(held, ["shingle", "band"]).where("of_x < weight AND size BETWEEN shortest AND longest")
+            .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The near-duplicate class of every row of ``docs`` (doc_id, text).
 
@@ -124,10 +174,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     without an id are classes of their own. A repeated id counts once per row,
     and its rows are all kept or all dropped.
 
-    Members of a band bucket are first compared with the smallest one only.
-    Buckets that still hold texts of different classes then compare further
-    members, eight times as many in each pass, with those of other classes,
-    until no pair is open. Buckets of true copies settle at once, so a bucket's
+    Members of a band bucket are first compared with its most central one only,
+    the text that meets most others in all its buckets. Buckets of copies
+    settle by that. Texts of buckets that still hold several classes are then
+    looked up by their rarest shingles (see ``_open_pairs``), so a bucket's
     pairs are never all listed, and no link is lost.
     """
     bound_batches(docs.sparkSession)
@@ -135,30 +185,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = signed.where("doc_id IS NOT NULL AND content IS NOT NULL")
     nodes = texts.groupBy("content").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
     buckets = nodes.select("node", F.explode("bands").alias("bucket")).distinct()
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("first")).where("n > 1")
-    members = saved(buckets.join(shared.select("bucket", "first"), "bucket"), "buckets")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = saved(buckets.join(shared, "bucket"), "buckets")
     sets = saved(_shingle_sets(docs, members.select("node").distinct()), "shingle-sets")
-    tested = members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    met = members.join(members.groupBy("node").agg(F.sum("n").alias("met")), "node")
+    centres = met.groupBy("bucket").agg(F.max_by("node", F.struct("met", -F.col("node"))).alias("centre"))
+    tested = (members.join(centres, "bucket").where("node <> centre")
+              .select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct())
     links = saved(_linked(tested, sets), "links")
     classes = saved(connected_components(links), "classes")
-    low, high = 1, 9
-    while True:
-        of = members.join(classes, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        mixed = of.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
-        mixed = mixed.where((F.col("x") != F.col("y")) & (F.col("n") > low))
-        open_ = saved(of.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
-        if open_.isEmpty():
-            break
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        pivots = (open_.withColumn("rank", rank).where(f"rank > {low} AND rank <= {high}")
-                  .select("bucket", F.col("node").alias("a"), F.col("component").alias("of_a")))
-        pairs = (open_.join(pivots, "bucket").where("component <> of_a AND node > a")
-                 .select("a", F.col("node").alias("b")).distinct())
-        found = saved(_linked(pairs, sets), "links")
-        if not found.isEmpty():
-            links = links.union(found)
-            classes = saved(connected_components(links), "classes")
-        low, high = high, high * 8
+    of = members.join(classes, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    mixed = of.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    open_ = of.join(mixed.select("bucket"), "bucket").select("node", "component").distinct()
+    found = saved(_linked(_open_pairs(open_.join(sets, "node")), sets), "links")
+    if not found.isEmpty():
+        classes = saved(connected_components(links.union(found)), "classes")
     known = texts.select("content").distinct().join(nodes.select("content", "node"), "content")
     class_of = known.join(classes, "node", "left").select("content", F.coalesce("component", "node").alias("class_id"))
     rows = (signed.join(class_of, "content", "left")
