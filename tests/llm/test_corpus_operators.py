@@ -179,7 +179,13 @@ def test_repeated_lines_match_brute_force(spark):
         texts.append("\n".join(own))
     got = {(r.doc_id, r.line) for r in line_dedup.repeated_lines(frame(spark, texts + ODD)).collect()}
     long = [((i, k), t.split()) for i, text in enumerate(texts + ODD) for k, t in enumerate((text or "").split("\n")) if len(t.split()) >= 10]
-    assert got == {b for n, (b, y) in enumerate(long) if any(line_dedup.within_one_edit(x, y) for _, x in long[:n])}
+    kept, gone = [], set()
+    for place, line in long:  # a line goes if one that stayed is as good as equal
+        if any(line_dedup.within_one_edit(x, line) for x in kept):
+            gone.add(place)
+        else:
+            kept.append(line)
+    assert got == gone
     rest = line_dedup.without_repeated_lines(frame(spark, texts + ODD)).collect()
     assert len(rest) == len(texts) + len(ODD) and sum(r.lines_dropped for r in rest) == len(got)
 
