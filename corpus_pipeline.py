@@ -24,35 +24,35 @@ from vaultline.llm.packing import pack
 from vaultline.llm.toxicity import toxicity_scores
 
 
-def with_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with an own ``doc_id`` in each row that had none, and ``unnamed``, which tells those rows."""
+def keyed(docs: DataFrame, *columns: str) -> DataFrame:
+    """``docs`` as ``row``, beside a ``doc_id`` that no row lacks and the given columns.
+
+    The whole row travels in one column, so no name of the caller's can clash.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", *columns)
     # Counting down from far below zero keeps clear of the ids in use.
     own = F.lit(-(1 << 62)) - F.monotonically_increasing_id()
-    unnamed = saved(docs.where("doc_id IS NULL").withColumn("doc_id", own), "unnamed")
-    return (docs.where("doc_id IS NOT NULL").withColumn("unnamed", F.lit(False))
-            .unionByName(unnamed.withColumn("unnamed", F.lit(True))))
-
-
-def without_ids(named: DataFrame, columns: list[str]) -> DataFrame:
-    """The columns as they were before ``with_ids``."""
-    return named.withColumn("doc_id", F.when(~F.col("unnamed"), F.col("doc_id"))).select(*columns)
+    unnamed = saved(rows.where("doc_id IS NULL").withColumn("doc_id", own), "unnamed")
+    return rows.where("doc_id IS NOT NULL").unionByName(unnamed)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not predicted to be toxic; rows without an id or text are scored too."""
-    named = with_ids(docs)
-    scores = toxicity_scores(named, table(spark, sf_dir, "labels"))
+    rows = keyed(docs, "text")
+    scores = toxicity_scores(rows, table(spark, sf_dir, "labels"))
     toxic = scores.where("predicted = 1").select("doc_id").distinct()
-    return without_ids(named.join(toxic, "doc_id", "left_anti"), docs.columns)
+    return rows.join(toxic, "doc_id", "left_anti").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeated lines; a document of nothing but repeats goes."""
-    rest = without_repeated_lines(docs).where(f"lines_dropped = 0 OR NOT text RLIKE r'^[{BLANK}]*$'")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
+    rest = without_repeated_lines(rows).where(f"lines_dropped = 0 OR NOT text RLIKE r'^[{BLANK}]*$'")
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        rest = rest.withColumn("n_chars", F.when(F.col("lines_dropped") > 0, length).otherwise(F.col("n_chars")))
-    return rest.select(*docs.columns)
+        new["n_chars"] = F.when(F.col("lines_dropped") > 0, length).otherwise(F.col("row.n_chars"))
+    return rest.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +63,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    named = with_ids(docs)
-    sizes = saved(word_sizes(named), "sizes")
+    rows = keyed(docs, "text", "source")
+    sizes = saved(word_sizes(rows), "sizes")
     copies = mix(sizes, saved(source_targets(sizes), "targets")).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     repeated = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return without_ids(named.join(copies, "doc_id").withColumn("copy", repeated), docs.columns)
+    return rows.join(copies, "doc_id").select("row", repeated.alias("copy")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
