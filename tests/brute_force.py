@@ -124,10 +124,11 @@ def _freeze(row: dict):
     return tuple(sorted((k, f(v)) for k, v in row.items()))
 
 
-def sat_load(history: list, stages, hk, hd, payload, first, mark=True, render=None):
+def sat_load(history: list, stages, hk, hd, payload, first, mark=True, render=None, diff=None):
+    diff = diff or (lambda r: hdiff(r, payload, render=render))
     rows = []
     for r in stages:
-        row = {hk: r[hk], hd: hdiff(r, payload, render=render), "last_updated": r["last_updated"],
+        row = {hk: r[hk], hd: diff(r), "last_updated": r["last_updated"],
                "dv_source": r["dv_source"], **{c: r.get(c) for c in payload}}
         rows.append(row)
     if not first:

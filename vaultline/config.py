@@ -22,12 +22,15 @@ class VaultConfig:
     # Hashdiff separator and the token that stands for a NULL or blank value.
     concat_string: str = "||"
     null_placeholder_string: str = "^^"
-    # Separator of composite business keys.
+    # Separator of composite business keys, and what stands for a NULL field in their hash.
     key_separator: str = "-"
+    key_null: str = ""
     # End date of an open effectivity interval.
     end_of_time: str = "9999-12-31 00:00:00"
     # Satellite loads skip staged rows not later than the newest stored row.
     high_water_mark: bool = True
+    # Satellite loads fail if a batch holds several versions of one key.
+    check_unique: bool = False
     # Business hubs and links may add readable (nk_) and integer (sk_) keys.
     natural_key: bool = False
     integer_key: bool = False

@@ -90,13 +90,15 @@ def surrogate_key(
     fields: FieldSpec | Sequence[FieldSpec],
     schema: T.StructType | None = None,
     config: VaultConfig = DEFAULT,
-    null_token: str = "",
+    null_token: str | None = None,
 ) -> Column:
     """16-byte MD5 of the joined business key; an empty key gives the ghost key.
 
-    ``null_token`` stands for NULL fields of a key that is not empty, for
-    vaults whose stored keys were hashed with such a marker.
+    ``null_token`` (by default the vault's ``key_null``) stands for NULL fields
+    of a key that is not empty, for vaults whose stored keys were hashed with
+    such a marker.
     """
+    null_token = config.key_null if null_token is None else null_token
     joined, empty = joined_key_text(fields, schema, config)
     text = F.nullif(joined, F.lit(empty))
     if null_token:
@@ -166,6 +168,11 @@ def _normalized(value: Column, case_sensitive: bool) -> Column:
     return F.nullif(trimmed, F.lit(""))
 
 
+def compared_text(name: str, schema: T.StructType, case_sensitive: bool = False) -> Column:
+    """A column as hashdiffs see it: equal texts are no change."""
+    return _normalized(to_text(F.col(name), _field_types(schema).get(name.lower())), case_sensitive)
+
+
 def hashdiff(
     columns: PayloadItem | Sequence[PayloadItem] | Mapping[str, FieldSpec],
     schema: T.StructType | None = None,

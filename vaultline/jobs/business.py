@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.config import VaultConfig
 from vaultline.functions.keys import zero_key
 from vaultline.jobs.common import loaded_vault, stored
 from vaultline.operators.business import HubRef, business_hub, business_link, business_sat
@@ -63,19 +64,19 @@ def live_accounts(vault: Vault) -> DataFrame:
 
 def _live_link(vault: Vault, link: str, esat: str, hk: str, hubs) -> DataFrame:
     rows, is_latest = effectivity(vault, esat)
-    return business_link(stored(vault, link), rows, hk, hubs, esat_is_latest=is_latest)
+    return business_link(stored(vault, link), rows, hk, hubs, config=vault.config, esat_is_latest=is_latest)
 
 
 def customer_attributes(vault: Vault) -> DataFrame:
     """Business satellite: latest attributes of each live customer that has any."""
-    return business_sat(live_customers(vault), stored(vault, "customer_sat_history"), "hk_customer")
+    return business_sat(live_customers(vault), stored(vault, "customer_sat_history"), "hk_customer", config=vault.config)
 
 
 def customer_phones(vault: Vault) -> DataFrame:
     """Multi-active business satellite: live phone members of live customers."""
     return business_sat(
         live_customers(vault), stored(vault, "phone_msat_history"), "hk_customer",
-        member_keys=["phone_type"],
+        member_keys=["phone_type"], config=vault.config,
     )
 
 
@@ -95,9 +96,14 @@ def order_lines(vault: Vault) -> DataFrame:
     )
 
 
+def order_line_attributes(vault: Vault) -> DataFrame:
+    """Business satellite: latest quantity, price and discount of every live order line."""
+    return business_sat(order_lines(vault), stored(vault, "order_line_sat_history"), "hk_order_line", config=vault.config)
+
+
 def order_status(vault: Vault) -> DataFrame:
     """Business satellite: latest status and amount of every live order."""
-    return business_sat(live_orders(vault), stored(vault, "order_status_sat_history"), "hk_order")
+    return business_sat(live_orders(vault), stored(vault, "order_status_sat_history"), "hk_order", config=vault.config)
 
 
 def account_owners(vault: Vault) -> DataFrame:
@@ -188,6 +194,20 @@ current_order_status = _view_job("current_order_status")
 current_account_owners = _view_job("current_account_owners")
 
 
+#: Settings of a vault that keeps late rows, adds readable keys and has column names of its own.
+OWN_SETTINGS = VaultConfig(
+    ldts="load_dts", source="record_source", key_null="^^", high_water_mark=False, natural_key=True, integer_key=True, check_unique=True,
+)
+
+
+def order_lines_under_own_settings(
+    spark: SparkSession, source_dir: str, root: str | None = None, config: VaultConfig = OWN_SETTINGS
+) -> DataFrame:
+    """Current order lines with their attributes, from a vault whose settings are made once for all of it."""
+    targets = [*VIEWS["current_order_lines"][1], "order_line_sat_history"]
+    return order_line_attributes(loaded_vault(spark, source_dir, targets, name="own-settings", root=root, config=config))
+
+
 def customers_per_segment_now(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many live customers are in each segment now, after all loads."""
     return segment_counts(current_customer_attributes(spark, source_dir))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultline.config import DEFAULT, VaultConfig
 from vaultline.plans.loading import Vault, run
 from vaultline.plans.model import BY_NAME, Target
 from vaultline.sources.extracts import ExtractDir
@@ -25,15 +26,17 @@ def open_vault(
     targets: Sequence[Target | str],
     name: str = "vault",
     root: str | None = None,
+    config: VaultConfig = DEFAULT,
 ) -> Vault:
     """A vault of the given targets fed by the extracts in ``source_dir``.
 
     ``root`` names the folder of a lasting vault, whose stored loads are kept;
-    without it the vault is new and empty.
+    without it the vault is new and empty. ``config`` holds for everything in it:
+    staging, loads and views.
     """
     resolved = tuple(BY_NAME[t] if isinstance(t, str) else t for t in targets)
     store = VaultStore(spark, root or new_workspace(spark, name))
-    return Vault(store, ExtractDir(spark, source_dir), resolved)
+    return Vault(store, ExtractDir(spark, source_dir), resolved, config)
 
 
 def loaded_vault(
@@ -43,9 +46,10 @@ def loaded_vault(
     name: str = "vault",
     upto: int | None = None,
     root: str | None = None,
+    config: VaultConfig = DEFAULT,
 ) -> Vault:
     """A vault with every batch (up to ``upto``) loaded; a lasting one at ``root`` loads only what is new."""
-    vault = open_vault(spark, source_dir, targets, name, root)
+    vault = open_vault(spark, source_dir, targets, name, root, config)
     run(vault, upto=upto)
     return vault
 

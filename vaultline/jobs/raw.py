@@ -16,9 +16,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vaultline.config import DEFAULT
 from vaultline.jobs.common import extracts, loaded_vault, stored
-from vaultline.plans.model import BY_NAME, STANDARD_DERIVED
-from vaultline.sources.store import LOAD_COLUMN
+from vaultline.operators.sat import sat_from_archive
+from vaultline.plans.model import BY_NAME, ORDER, metadata, stage_for
+from vaultline.sources.scratch import new_workspace
+from vaultline.sources.store import LOAD_COLUMN, VaultStore
 
 
 def history(spark: SparkSession, source_dir: str, name: str, upto: int | None = None) -> DataFrame:
@@ -72,6 +75,25 @@ def customer_sat_first_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return history(spark, source_dir, "customer_sat_history", upto=1)
 
 
+def customer_address_sat_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postal address history: letter case counts, changed notes alone make no version."""
+    return history(spark, source_dir, "customer_address_sat_history")
+
+
+def order_status_sat_from_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order satellite filled in one load from all order snapshots at once.
+
+    For a vault that starts with years of archived extracts: every status an
+    order went through becomes a version at its own time, late rows included.
+    """
+    target = BY_NAME["order_status_sat_history"]
+    staged = stage_for(target, extracts(spark, source_dir).extract(ORDER))
+    rows = sat_from_archive(staged, target.hk, target.payload, target.hashdiff, extract_order="batch_no")
+    store = VaultStore(spark, new_workspace(spark, "order-archive"))
+    store.append(target.name, 1, rows, max_columns=[DEFAULT.ldts])
+    return store.read(target.name)
+
+
 def order_status_sat_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order status and amount history from the shop's order snapshots."""
     return history(spark, source_dir, "order_status_sat_history")
@@ -257,4 +279,4 @@ def phone_msat_tombstones(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"replace", "STANDARD_DERIVED"}]
+__all__ = [n for n in dir() if not n.startswith("_") and n not in {"replace", "metadata"}]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vaultline.jobs.common import extracts
 from vaultline.operators.sat import unique_violations, with_hashdiff
 from vaultline.operators.staging import stage
-from vaultline.plans.model import STANDARD_DERIVED
+from vaultline.plans.model import metadata
 from vaultline.sources.extracts import BUSINESS_KEYS, DECLARED_SCHEMAS, delivered_batches
 from vaultline.sources.scratch import new_workspace
 
@@ -30,7 +30,7 @@ ORDER_LINE_KEYS = {
 def stage_crm_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """All CRM customer rows staged with record source, load time and hash key, plus the ghost."""
     crm = extracts(spark, source_dir).extract("crm.customer")
-    return stage(crm, derived=STANDARD_DERIVED, hashed={"hk_customer": ["cust_no"]})
+    return stage(crm, derived=metadata(), hashed={"hk_customer": ["cust_no"]})
 
 
 def stage_last_crm_snapshot_derived(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,13 +53,13 @@ def stage_orders_keys_only(spark: SparkSession, source_dir: str) -> DataFrame:
         "hk_customer": ["cust_no"],
         "hk_order_customer": ["order_id", "cust_no"],
     }
-    return stage(orders, derived=STANDARD_DERIVED, hashed=hashed, include_source_columns=False)
+    return stage(orders, derived=metadata(), hashed=hashed, include_source_columns=False)
 
 
 def stage_shop_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shop order lines staged with order, product and order-line hash keys and the ghost."""
     lines = extracts(spark, source_dir).extract("shop.order_line")
-    return stage(lines, derived=STANDARD_DERIVED, hashed=ORDER_LINE_KEYS)
+    return stage(lines, derived=metadata(), hashed=ORDER_LINE_KEYS)
 
 
 def stage_lineitem_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def customer_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_versions_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer keys a satellite load cannot order, per batch: several versions or the zero key."""
     crm = extracts(spark, source_dir).extract("crm.customer")
-    staged = stage(crm, derived=STANDARD_DERIVED, hashed={"hk_customer": ["cust_no"]}, ghost=False)
+    staged = stage(crm, derived=metadata(), hashed={"hk_customer": ["cust_no"]}, ghost=False)
     payload = ["full_name", "email", "segment", "credit_limit", "birth_date"]
     rows = staged.select(
         "batch_no", "hk_customer", "last_updated", "dv_source", *payload

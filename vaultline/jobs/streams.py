@@ -11,6 +11,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultline.plans.loading import stored_totals
 from vaultline.plans.model import BY_NAME, CRM, ERP, LINE, ORDER
 from vaultline.sources.extracts import BatchInfo, ExtractDir, batch_catalog
 from vaultline.sources.scratch import new_workspace
@@ -21,6 +22,7 @@ from vaultline.streaming.loaders import (
     load_streamed_snapshots,
     run_to_end,
 )
+from vaultline.streaming.vault import load_from_streams
 
 CRM_EFFECTIVITY = replace(BY_NAME["customer_esat_history"], name="crm_customer_esat", sources=(CRM,))
 
@@ -67,3 +69,12 @@ def crm_effectivity_from_stream(spark: SparkSession, source_dir: str) -> DataFra
     logged = _logged(ex, CRM)
     load_streamed_snapshots(store, CRM_EFFECTIVITY, extract_stream(ex, CRM), lambda b: logged[b].loaded_at, checkpoint, logged)
     return store.read(CRM_EFFECTIVITY.name)
+
+
+def vault_from_streams(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The whole raw vault from all six extracts read as streams; one row per target with its stored rows.
+
+    With the ``root`` of a lasting vault, each run lands and loads what is new.
+    """
+    vault, _ = load_from_streams(ExtractDir(spark, source_dir), root or new_workspace(spark, "stream-vault"))
+    return stored_totals(vault)

@@ -48,12 +48,9 @@ def _derived_key_name(hk: str, prefix: str) -> str:
 
 
 def business_keys_of(hub: DataFrame, hk: str, config: VaultConfig = DEFAULT) -> list[str]:
-    """A hub's business-key columns: all but its hash key, metadata and derived keys."""
+    """A hub's business-key columns: all but its hash key and metadata, whatever their names."""
     skip = {hk.lower(), config.ldts.lower(), config.source.lower()}
-    return [
-        c for c in hub.columns
-        if c.lower() not in skip and not c.lower().startswith(("nk_", "sk_", "hk_"))
-    ]
+    return [c for c in hub.columns if c.lower() not in skip]
 
 
 def business_hub(

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.config import DEFAULT, VaultConfig
@@ -184,3 +184,31 @@ def sat(
     changed = (F.col(hashdiff_name) != F.col("__p_hd")) & (F.col(config.ldts) > F.col("__p_ldts"))
     keep = F.col("__p_hd").isNull() | changed
     return compared.filter(keep).select(*staged.columns).distinct()
+
+
+def sat_from_archive(
+    stage: DataFrame,
+    hk: str,
+    payload: Sequence[str],
+    hashdiff_name: str,
+    extract_order: str,
+    case_sensitive: bool = False,
+    exclude: Iterable[str] = (),
+    config: VaultConfig = DEFAULT,
+) -> DataFrame:
+    """Rows that fill an empty satellite from a stage holding many versions of each key.
+
+    ``sat`` compares staged rows with stored ones only, so it would keep every
+    version of an archive. Here a key's rows are put in order of load time and
+    a row is kept if it is the first or its hashdiff differs from the row just
+    before; going back to earlier values is a change. Of rows with the same
+    load time the one with the greatest ``extract_order`` (a column of the
+    stage) counts. Repeated rows and the order of the input make no difference.
+    """
+    rows = with_hashdiff(stage.withColumn("__extract", F.col(extract_order)), hk, [*payload, "__extract"], hashdiff_name,
+                         case_sensitive, [*exclude, "__extract"], config)
+    rest = [F.col(c).asc_nulls_last() for c in (hashdiff_name, config.source, *payload)]
+    rows = top_per_key(rows, [hk, config.ldts], [F.col("__extract").desc_nulls_last(), *rest]).drop("__extract")
+    before = F.lag(F.struct(hashdiff_name)).over(Window.partitionBy(hk).orderBy(config.ldts))
+    return (rows.withColumn("__before", before)
+            .where(F.col("__before").isNull() | ~F.col(hashdiff_name).eqNullSafe(F.col(f"__before.{hashdiff_name}"))).drop("__before"))

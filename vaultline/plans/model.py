@@ -2,8 +2,8 @@
 
 Every target is declared once here; the nightly load, the next-batch load,
 the rebuild and the named jobs all read these declarations. Staging is the
-same for every source: ``last_updated`` is the row's ``load_ts`` and
-``dv_source`` its ``src_system``; each target computes only the hash keys it
+same for every source: the load time is the row's ``load_ts`` and the record
+source its ``src_system``, under the names the vault's settings give them; each target computes only the hash keys it
 needs, so Catalyst prunes every other column from the scan.
 """
 
@@ -32,7 +32,10 @@ KEYS: dict[str, tuple[str, ...]] = {
     "hk_account_customer": ("account_no", "cust_no"),
 }
 
-STANDARD_DERIVED = {"dv_source": "src_system", "last_updated": "load_ts"}
+
+def metadata(config: VaultConfig = DEFAULT) -> dict[str, str]:
+    """The derived metadata columns of every stage."""
+    return {config.source: "src_system", config.ldts: "load_ts"}
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,11 @@ class Target:
     added_payload: tuple[tuple[int, str], ...] = ()
     # Effectivity and multi-active satellites: date deletions by the run's own clock.
     wall_clock: bool = False
+    # Satellites: whether letter case counts in the hashdiff, and payload columns left out of it.
+    case_sensitive: bool = False
+    unhashed: tuple[str, ...] = ()
+    # Columns computed when staging, as for ``stage(derived=...)``.
+    derived: Mapping[str, str] | None = field(default=None, compare=False, hash=False)
     # Hash keys and their fields, when they differ from the vault's standard keys.
     keys: Mapping[str, tuple[str, ...]] | None = field(default=None, compare=False, hash=False)
 
@@ -76,7 +84,7 @@ class Target:
 
 def stage_for(target: Target, extract_batch: DataFrame, config: VaultConfig = DEFAULT) -> DataFrame:
     """Stage one delivered batch for ``target``: metadata, its hash keys and the ghost."""
-    return stage(extract_batch, derived=STANDARD_DERIVED, hashed=target.hash_keys, config=config)
+    return stage(extract_batch, derived=metadata(config) | dict(target.derived or {}), hashed=target.hash_keys, config=config)
 
 
 def rows_to_append(
@@ -105,10 +113,12 @@ def rows_to_append(
         payload = target.payload if batch_no is None else target.payload_for(batch_no)
         return sat(only, target.hk, payload, target.hashdiff, existing,
                    high_water_mark_on=target.high_water_mark and config.high_water_mark, config=config,
+                   case_sensitive=target.case_sensitive, exclude=target.unhashed, check_unique=config.check_unique,
                    hashdiff_columns=target.hash_inputs, mark=mark, latest=latest)
     if target.kind == "msat":
         return msat(only, target.hk, target.member_keys, target.payload, target.hashdiff,
-                    existing, as_of, config=config, latest=latest)
+                    existing, as_of, case_sensitive=target.case_sensitive, exclude=target.unhashed,
+                    config=config, latest=latest)
     raise ValueError(f"unknown target kind {target.kind}")
 
 
@@ -179,7 +189,15 @@ TARGETS: tuple[Target, ...] = (
     Target("account_customer_link_esat_history", "esat", (ERP,), "hk_account_customer"),
 )
 
-BY_NAME: dict[str, Target] = {t.name: t for t in TARGETS}
+#: Postal addresses as a satellite of their own: case counts in them, notes are kept but make no version.
+CUSTOMER_ADDRESS = Target(
+    "customer_address_sat_history", "sat", (CRM,), "hk_customer",
+    payload=("street", "postcode", "city", "country", "notes"), hashdiff="hd_address",
+    case_sensitive=True, unhashed=("notes",),
+    derived={part: f"address.{part}" for part in ("street", "postcode", "city", "country")},
+)
+
+BY_NAME: dict[str, Target] = {t.name: t for t in (*TARGETS, CUSTOMER_ADDRESS)}
 
 
 def target(name: str) -> Target:

@@ -67,6 +67,8 @@ class VaultStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
+        # Generations created through this object, the only ones it may remove.
+        self._own: set[tuple[str, int]] = set()
 
     # -- filesystem helpers ------------------------------------------------
     def _exists(self, path: str) -> bool:
@@ -144,6 +146,7 @@ class VaultStore:
             return current
         gen = (current or 0) + 1
         self._fs.mkdirs(self._Path(self._gen_path(target, gen)))
+        self._own.add((target, gen))
         self._record_schema(target, gen, schema)
         if current is None:
             self.publish_generation(target, gen)
@@ -154,6 +157,7 @@ class VaultStore:
         numbers = [int(n[1:]) for n in self._list(self.target_path(target)) if re.fullmatch(r"g\d{6}", n)]
         gen = max([0, *numbers, self.generation(target) or 0]) + 1
         self._fs.mkdirs(self._Path(self._gen_path(target, gen)))
+        self._own.add((target, gen))
         return gen
 
     def publish_generation(self, target: str, gen: int) -> None:
@@ -161,6 +165,23 @@ class VaultStore:
         if not self._exists(marker):
             self._touch(marker)
 
+    def retire_generations(self, target: str) -> list[str]:
+        """Remove replaced generations of a target; returns the folders that remain.
+
+        Only generations that this store object created are removed. Folders of
+        earlier runs are listed for whoever looks after the storage.
+        """
+        current, left = self.generation(target), []
+        for name in self._list(self.target_path(target)):
+            if not re.fullmatch(r"g\d{6}", name) or int(name[1:]) >= (current or 0):
+                continue
+            path = self._gen_path(target, int(name[1:]))
+            if (target, int(name[1:])) in self._own:
+                self._fs.delete(self._Path(path), True)
+            else:
+                left.append(path)
+        return sorted(left)
+
     # -- loads ------------------------------------------------------------
     def loads(self, target: str, gen: int | None = None) -> list[int]:
         """Batch numbers of the committed loads of a target, in order."""

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vaultline.config import DEFAULT
+from vaultline.config import DEFAULT, VaultConfig
 from vaultline.operators.clock import timestamp_literal
 from vaultline.plans.loading import known_mark, tables_changed
 from vaultline.plans.model import Target, rows_to_append, stage_for
@@ -73,6 +73,7 @@ def keep_keys_current(
     streams: Sequence[DataFrame],
     checkpoint: str,
     available_now: bool = True,
+    config: VaultConfig = DEFAULT,
 ) -> StreamingQuery:
     """Append new hub or link keys from every micro-batch of the (unioned) source streams.
 
@@ -92,9 +93,9 @@ def keep_keys_current(
         loads = store.loads(target.name)
         number = (max(loads) if loads else 0) + 1
         existing = store.read(target.name)
-        stage = stage_for(target, batch)
-        delta = rows_to_append(target, [stage], existing, timestamp_literal("1900-01-01 00:00:00"))
-        store.append(target.name, number, delta, max_columns=[DEFAULT.ldts], tag=tag)
+        stage = stage_for(target, batch, config)
+        delta = rows_to_append(target, [stage], existing, timestamp_literal("1900-01-01 00:00:00"), config)
+        store.append(target.name, number, delta, max_columns=[config.ldts], tag=tag)
         tables_changed(store)
 
     return _start(union, handler, checkpoint, available_now)
@@ -107,6 +108,7 @@ def load_streamed_snapshots(
     clock_of_batch: Callable[[int], str],
     checkpoint: str,
     logged: Mapping[int, BatchInfo] | None = None,
+    config: VaultConfig = DEFAULT,
 ) -> list[int]:
     """Land everything a stream has, then load each new snapshot whole; returns their numbers.
 
@@ -139,11 +141,11 @@ def load_streamed_snapshots(
             if known is None or batch_no not in counts:
                 _LOG.warning("%s waits for snapshot %s to be %s", target.name, batch_no, "delivered" if known else "logged")
                 break
-        stage = stage_for(target, landed.filter(F.col("batch_no") == batch_no))
+        stage = stage_for(target, landed.filter(F.col("batch_no") == batch_no), config)
         existing = store.read(target.name)
-        mark = known_mark(store, target, existing, DEFAULT)
-        delta = rows_to_append(target, [stage], existing, timestamp_literal(clock_of_batch(batch_no)), batch_no=batch_no, mark=mark)
-        store.append(target.name, batch_no, delta, max_columns=[DEFAULT.ldts], tag=tag)
+        mark = known_mark(store, target, existing, config)
+        delta = rows_to_append(target, [stage], existing, timestamp_literal(clock_of_batch(batch_no)), config, batch_no, mark)
+        store.append(target.name, batch_no, delta, max_columns=[config.ldts], tag=tag)
         done.append(batch_no)
     if done:
         tables_changed(store)
