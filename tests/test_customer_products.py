@@ -16,7 +16,10 @@ from vaultline.operators.sat import UniqueKeyViolation
 from vaultline.plans.audit import orphans
 from vaultline.plans.erasure import forget
 from vaultline.plans.loading import run
+from vaultline.plans.metrics import record_loads
 from vaultline.plans.model import BY_NAME
+from vaultline.plans.snapshots import read_copies
+from vaultline.sources.store import VaultStore
 
 END = dt.datetime(9999, 12, 31)
 
@@ -191,3 +194,32 @@ def test_loaded_vault_has_no_orphans(spark, small):
     rows = vault.integrity_audit(spark, small).collect()
     assert len(rows) == 19 and all(r.rows > 0 for r in rows)
     assert len(log(small)) == 48
+
+
+def test_metrics_add_up_and_stay(spark, small, tmp_path):
+    held = open_vault(spark, small, ["customer_hub", "phone_msat_history"], root=str(tmp_path))
+    record_loads(held, run(held, upto=5))
+    rows = {(r.target, r.batch_no): r for r in record_loads(held, run(held)).collect()}
+    delivered = {s: Counter({b: len(rs) for b, rs in batches_of(small, s).items()}) for s in ("crm.customer", "erp.account", "crm.phone")}
+    for target, sources in (("customer_hub", ("crm.customer", "erp.account")), ("phone_msat_history", ("crm.phone",))):
+        appended, stored_rows = Counter(r["_load"] for r in replay_rows(small, target)[0]), 0
+        for batch in [b for b in range(1, 9) if target == "customer_hub" or b != 6]:
+            row = rows.pop((target, batch))
+            assert tuple(row)[2:5] == (sum(delivered[s][batch] for s in sources), stored_rows, appended[batch]) and row.load_seconds > 0
+            stored_rows += appended[batch]
+    assert not rows
+
+
+def test_dated_copies_stay_and_are_replaced(spark, small, tmp_path):
+    counts = {(r.view_name, r.batch_no): r for r in business.current_state_copies(spark, small, root=str(tmp_path)).collect()}
+    assert len(counts) == 64
+    copies = VaultStore(spark, f"{tmp_path}/_copies")
+    dates = [str(counts[("current_customer_attributes", b)].snapshot_date) for b in range(1, 9)]
+    for _ in range(2):
+        for batch in (1, 4, 8):
+            got = read_copies(copies, "current_customer_attributes", [dates[batch - 1]]).drop("snapshot_date")
+            assert Counter(rows_of(got)) == Counter(expected_attributes(small, batch))
+        again = business.current_state_copies(spark, small, root=str(tmp_path)).collect()  # the last night once more
+        assert {(r.view_name, r.batch_no): r for r in again} == {k: v for k, v in counts.items() if k[1] == 8}
+    total = sum(counts[("current_order_status", b)].rows for b in range(1, 9))
+    assert read_copies(copies, "current_order_status", dates).count() == total

@@ -15,27 +15,32 @@ from pyspark.sql import functions as F
 
 from vaultline.config import VaultConfig
 from vaultline.functions.keys import zero_key
-from vaultline.jobs.common import loaded_vault, stored
+from vaultline.jobs.common import loaded_vault, open_vault, stored
 from vaultline.operators.business import HubRef, business_hub, business_link, business_sat
 from vaultline.operators.ranking import latest_after_each_load
-from vaultline.plans.loading import Vault, after_loads
-from vaultline.sources.store import LOAD_COLUMN
+from vaultline.plans.loading import Vault, after_loads, run
+from vaultline.plans.snapshots import write_copies
+from vaultline.sources.store import LOAD_COLUMN, VaultStore
 
 CUSTOMER_PAYLOAD = ["full_name", "email", "segment", "credit_limit", "birth_date"]
 
 
-def effectivity(vault: Vault, name: str) -> tuple[DataFrame, bool]:
-    """An effectivity target's latest row per key if the vault keeps it, else its history.
+def latest_rows(vault: Vault, name: str) -> tuple[DataFrame, bool]:
+    """A satellite's latest row per key if the vault keeps it, else its history.
 
     The flag says which of the two was returned.
     """
-    loads = vault.store.loads(name)
-    state = vault.store.read_current(name, max(loads)) if loads else None
+    state = vault.store.latest_state(name)
     return (state, True) if state is not None else (stored(vault, name), False)
 
 
+def _attributes(vault: Vault, parent: DataFrame, name: str, hk: str, **members) -> DataFrame:
+    rows, is_latest = latest_rows(vault, name)
+    return business_sat(parent, rows, hk, config=vault.config, sat_is_latest=is_latest, **members)
+
+
 def _live_hub(vault: Vault, hub: str, esat: str, hk: str, **keys) -> DataFrame:
-    rows, is_latest = effectivity(vault, esat)
+    rows, is_latest = latest_rows(vault, esat)
     return business_hub(stored(vault, hub), rows, hk, config=vault.config, esat_is_latest=is_latest, **keys)
 
 
@@ -63,21 +68,18 @@ def live_accounts(vault: Vault) -> DataFrame:
 
 
 def _live_link(vault: Vault, link: str, esat: str, hk: str, hubs) -> DataFrame:
-    rows, is_latest = effectivity(vault, esat)
+    rows, is_latest = latest_rows(vault, esat)
     return business_link(stored(vault, link), rows, hk, hubs, config=vault.config, esat_is_latest=is_latest)
 
 
 def customer_attributes(vault: Vault) -> DataFrame:
     """Business satellite: latest attributes of each live customer that has any."""
-    return business_sat(live_customers(vault), stored(vault, "customer_sat_history"), "hk_customer", config=vault.config)
+    return _attributes(vault, live_customers(vault), "customer_sat_history", "hk_customer")
 
 
 def customer_phones(vault: Vault) -> DataFrame:
     """Multi-active business satellite: live phone members of live customers."""
-    return business_sat(
-        live_customers(vault), stored(vault, "phone_msat_history"), "hk_customer",
-        member_keys=["phone_type"], config=vault.config,
-    )
+    return _attributes(vault, live_customers(vault), "phone_msat_history", "hk_customer", member_keys=["phone_type"])
 
 
 def order_customers(vault: Vault) -> DataFrame:
@@ -98,12 +100,12 @@ def order_lines(vault: Vault) -> DataFrame:
 
 def order_line_attributes(vault: Vault) -> DataFrame:
     """Business satellite: latest quantity, price and discount of every live order line."""
-    return business_sat(order_lines(vault), stored(vault, "order_line_sat_history"), "hk_order_line", config=vault.config)
+    return _attributes(vault, order_lines(vault), "order_line_sat_history", "hk_order_line")
 
 
 def order_status(vault: Vault) -> DataFrame:
     """Business satellite: latest status and amount of every live order."""
-    return business_sat(live_orders(vault), stored(vault, "order_status_sat_history"), "hk_order", config=vault.config)
+    return _attributes(vault, live_orders(vault), "order_status_sat_history", "hk_order")
 
 
 def account_owners(vault: Vault) -> DataFrame:
@@ -266,3 +268,23 @@ def customer_attributes_after_each_load(spark: SparkSession, source_dir: str) ->
         .join(hub, on="hk_customer", how="inner")
         .select("batch_no", "hk_customer", "cust_no", *CUSTOMER_PAYLOAD, "last_updated", "dv_source")
     )
+
+
+def current_state_copies(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """After each nightly load, a dated copy of every current-state view; one row per view and night.
+
+    Copies of earlier nights stay as they are, and a night run again replaces
+    its own. With the ``root`` of a lasting vault, only nights that load
+    something and the last one are copied.
+    """
+    targets = sorted({t for _, ts in VIEWS.values() for t in ts})
+    vault = open_vault(spark, source_dir, targets, name="dated-copies", root=root)
+    copies, catalog, counts = VaultStore(spark, f"{vault.store.root}/_copies"), vault.catalog(), []
+    views = {name: build for name, (build, _) in VIEWS.items()}
+    batches = vault.batches(catalog)
+    for batch_no in batches:
+        if any(c.applied for c in run(vault, upto=batch_no)) or batch_no == batches[-1]:
+            date = max(i.loaded_at for (b, _), i in catalog.items() if b == batch_no)[:10]
+            counts += [(view, batch_no, date, rows) for view, rows in write_copies(vault, views, copies, date).items()]
+    return (spark.createDataFrame(counts, "view_name string, batch_no int, snapshot_date string, rows long")
+            .withColumn("snapshot_date", F.col("snapshot_date").cast("date")))

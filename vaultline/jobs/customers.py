@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.keys import compared_text, zero_key
-from vaultline.jobs.business import CUSTOMER_PAYLOAD, customer_attributes_after_each_load, effectivity, live_customers_with_keys
+from vaultline.jobs.business import CUSTOMER_PAYLOAD, customer_attributes_after_each_load, latest_rows, live_customers_with_keys
 from vaultline.jobs.common import loaded_vault, stored
 from vaultline.operators.esat import latest_effectivity
 from vaultline.operators.periods import attribute_periods
@@ -88,7 +88,7 @@ def forget_deleted(spark: SparkSession, source_dir: str, root: str | None = None
     """
     satellites = ["customer_sat_history", "phone_msat_history"]
     vault = loaded_vault(spark, source_dir, ["customer_esat_history", *satellites], name="forget", root=root)
-    rows, is_latest = effectivity(vault, "customer_esat_history")
+    rows, is_latest = latest_rows(vault, "customer_esat_history")
     latest = rows if is_latest else latest_effectivity(rows, ["hk_customer"], vault.config)
     gone = latest.where(F.col(vault.config.is_deleted) & (F.col("hk_customer") != zero_key(vault.config))).select("hk_customer")
     found = [forget(vault, t, gone) for t in vault.targets if t.name in satellites]

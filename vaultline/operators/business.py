@@ -142,12 +142,15 @@ def business_sat(
     member_keys: Sequence[str] | None = None,
     ldts: str | None = None,
     config: VaultConfig = DEFAULT,
+    sat_is_latest: bool = False,
 ) -> DataFrame:
     """Latest attributes of each live parent (or live member), ghost excluded.
 
     ``hashdiff`` names the hashdiff column(s) to hide; by default every
     ``hd_`` column. ``is_deleted`` is never output and is tested only for
-    multi-active satellites (when ``member_keys`` is given).
+    multi-active satellites (when ``member_keys`` is given). ``sat_is_latest``
+    says that ``sat`` already holds one latest row per key or member (a kept
+    current state), so the history is not ranked.
     """
     members = list(member_keys or [])
     order_ts = ldts or config.ldts
@@ -156,7 +159,7 @@ def business_sat(
     else:
         hd_cols = [hashdiff] if isinstance(hashdiff, str) else list(hashdiff)
     cfg = config if order_ts == config.ldts else replace(config, ldts=order_ts)
-    latest = latest_versions(sat, [hk, *members], hd_cols[0], cfg, deleted_first=bool(members))
+    latest = sat if sat_is_latest else latest_versions(sat, [hk, *members], hd_cols[0], cfg, deleted_first=bool(members))
     if members:
         latest = latest.filter(~F.coalesce(F.col(config.is_deleted), F.lit(False)))
     hidden = {c.lower() for c in hd_cols} | {config.is_deleted.lower()}

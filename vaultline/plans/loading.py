@@ -19,9 +19,10 @@ from __future__ import annotations
 
 import logging
 import threading
+import time
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,7 +143,7 @@ def load_target(
     """
     if skipped(target, batch_no, catalog):
         return None
-    store = vault.store
+    store, began = vault.store, time.monotonic()
     if batch_no in store.loads(target.name, gen):
         return Committed(target.name, batch_no, store.count_load(target.name, batch_no, gen), False)
     batches = vault.batches(catalog)
@@ -161,13 +162,11 @@ def load_target(
     current = previous_state(vault, target, existing, gen) if keeps else None
     delta = rows_to_append(target, stages, existing, clock, vault.config, batch_no, mark, current)
     committed = store.append(target.name, batch_no, delta, gen, max_columns=[vault.config.ldts])
-    if keeps and committed.applied:
+    if keeps and committed.applied and committed.rows:
         appended = store.read_load(target.name, batch_no, gen)
-        rows = appended if current is None else current.unionByName(
-            appended.select(*current.columns)
-        )
+        rows = appended if current is None else appended.unionByName(current, allowMissingColumns=True)
         store.write_current(target.name, batch_no, current_state(target, rows, vault.config), gen)
-    return committed
+    return replace(committed, seconds=time.monotonic() - began)
 
 
 def previous_state(vault: Vault, target: Target, existing, gen=None):
@@ -178,10 +177,9 @@ def previous_state(vault: Vault, target: Target, existing, gen=None):
     """
     if existing is None:
         return None
-    loads = vault.store.loads(target.name, gen)
-    if not loads:
+    if not vault.store.loads(target.name, gen):
         return None
-    state = vault.store.read_current(target.name, max(loads), gen)
+    state = vault.store.latest_state(target.name, gen)
     return state if state is not None else current_state(target, existing, vault.config)
 
 

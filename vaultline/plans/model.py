@@ -123,15 +123,14 @@ def rows_to_append(
 
 
 def current_state(target: Target, rows: DataFrame, config: VaultConfig = DEFAULT) -> DataFrame:
-    """The latest row per key of a satellite, in the form its loader compares with.
+    """The latest row per key of a satellite, for its loader to compare with and for views to show.
 
     ``rows`` may be the whole stored history or the previous current state
     together with the rows of one load: the latest of a union is the latest of
     the latest rows, so the state can be carried forward load by load.
     """
     if target.kind == "sat":
-        cols = [target.hk, target.hashdiff, config.ldts, config.source]
-        return latest_versions(rows.select(*cols), [target.hk], target.hashdiff, config)
+        return latest_versions(rows, [target.hk], target.hashdiff, config)
     if target.kind == "msat":
         keys = [target.hk, *target.member_keys]
         cols = [*keys, target.hashdiff, config.ldts, config.source, *target.payload, config.is_deleted]

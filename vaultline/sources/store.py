@@ -6,7 +6,7 @@ Layout of a target ``t`` under the vault root::
     t/g000001/_schema_*.json schemas of the target, the newest a superset (additive)
     t/g000001/load_no=1/     rows appended by the load of batch 1, with _stats.json
     t/g000001/load_no=2/     ...
-    t/g000001/_current/load_no=2/  optional: latest row per key after load 2
+    t/g000001/_current/load_no=2/  optional: latest row per key after load 2, the newest two of a run
     t/_staging/<id>/         a load being written
 
 A load's rows are written to a fresh staging folder and then **renamed**
@@ -55,6 +55,8 @@ class Committed:
     batch_no: int
     rows: int
     applied: bool
+    #: Wall-clock time of the load, if it was measured.
+    seconds: float = 0.0
 
 
 class VaultStore:
@@ -69,6 +71,8 @@ class VaultStore:
         self._fs = self._Path(self.root).getFileSystem(conf)
         # Generations created through this object, the only ones it may remove.
         self._own: set[tuple[str, int]] = set()
+        # Kept states written through this object, oldest first.
+        self._states: dict[tuple[str, int], list[str]] = {}
 
     # -- filesystem helpers ------------------------------------------------
     def _exists(self, path: str) -> bool:
@@ -314,6 +318,18 @@ class VaultStore:
             return None
         return self.spark.read.parquet(path)
 
+    def latest_state(self, target: str, gen: int | None = None) -> DataFrame | None:
+        """The latest row per key after the last load; None if it was not kept.
+
+        Loads that appended nothing write no state, so the one before still holds.
+        """
+        gen = self.generation(target) if gen is None else gen
+        for batch_no in reversed(self.loads(target, gen)):
+            state = self.read_current(target, batch_no, gen)
+            if state is not None or self.count_load(target, batch_no, gen):
+                return state
+        return None
+
     def write_current(self, target: str, batch_no: int, rows: DataFrame, gen: int | None = None) -> None:
         """Commit the latest row per key as of load ``batch_no`` (staging folder, then rename)."""
         gen = self.generation(target) if gen is None else gen
@@ -323,7 +339,13 @@ class VaultStore:
         staging = f"{self.target_path(target)}/_staging/{uuid.uuid4().hex}"
         rows.write.parquet(staging)
         self._fs.mkdirs(self._Path(f"{self._gen_path(target, gen)}/_current"))
-        self._commit_folder(staging, final)
+        if not self._commit_folder(staging, final):
+            return
+        # Readers may still hold the state before this one; older ones of this run go.
+        own = self._states.setdefault((target, gen), [])
+        own.append(final)
+        while len(own) > 2:
+            self._fs.delete(self._Path(own.pop(0)), True)
 
     def _load_stats(self, target: str, batch_no: int, gen: int) -> dict | None:
         path = f"{self._gen_path(target, gen)}/{LOAD_COLUMN}={batch_no}/_stats.json"
