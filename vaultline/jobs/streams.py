@@ -11,6 +11,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultline.plans.compaction import compact
 from vaultline.plans.loading import stored_totals
 from vaultline.plans.model import BY_NAME, CRM, ERP, LINE, ORDER
 from vaultline.sources.extracts import BatchInfo, ExtractDir, batch_catalog
@@ -78,3 +79,13 @@ def vault_from_streams(spark: SparkSession, source_dir: str, root: str | None =
     """
     vault, _ = load_from_streams(ExtractDir(spark, source_dir), root or new_workspace(spark, "stream-vault"))
     return stored_totals(vault)
+
+
+def compacted_vault(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The streamed vault with its many small files merged; one row per target with files before and after.
+
+    With the ``root`` of a lasting vault, what is new is landed and loaded first.
+    """
+    vault, _ = load_from_streams(ExtractDir(spark, source_dir), root or new_workspace(spark, "compacted-vault"))
+    found = [(c.target, c.rows, c.files_before, c.files_after) for c in compact(vault)]
+    return spark.createDataFrame(found, "target string, rows long, files_before long, files_after long")

@@ -7,6 +7,7 @@ Layout of a target ``t`` under the vault root::
     t/g000001/load_no=1/     rows appended by the load of batch 1, with _stats.json
     t/g000001/load_no=2/     ...
     t/g000001/_current/load_no=2/  optional: latest row per key after load 2, the newest two of a run
+    t/g000002/_merged/       loads merged by a compaction: their rows, and loads.json with their statistics
     t/_staging/<id>/         a load being written
 
 A load's rows are written to a fresh staging folder and then **renamed**
@@ -28,6 +29,7 @@ emulate rename by copying, use a table format with its own commit protocol.
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Sequence
@@ -39,6 +41,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOAD_COLUMN = "load_no"
+#: Size that data files get when loads are merged.
+FILE_BYTES = 128 << 20
 
 
 def _ts_key(text: str) -> tuple[str, str]:
@@ -73,6 +77,8 @@ class VaultStore:
         self._own: set[tuple[str, int]] = set()
         # Kept states written through this object, oldest first.
         self._states: dict[tuple[str, int], list[str]] = {}
+        # Ledgers of merged loads, which never change once written.
+        self._ledgers: dict[tuple[str, int], dict] = {}
 
     # -- filesystem helpers ------------------------------------------------
     def _exists(self, path: str) -> bool:
@@ -192,9 +198,27 @@ class VaultStore:
         gen = self.generation(target) if gen is None else gen
         if gen is None:
             return []
+        return sorted({*self._loads_apart(target, gen), *self._merged(target, gen)["loads"]})
+
+    def _loads_apart(self, target: str, gen: int) -> list[int]:
+        """The loads that have a folder of their own."""
         prefix = f"{LOAD_COLUMN}="
         names = self._list(self._gen_path(target, gen))
-        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+        return [int(n[len(prefix):]) for n in names if n.startswith(prefix)]
+
+    def _merged(self, target: str, gen: int) -> dict:
+        """Of the loads merged by a compaction: their statistics by number (``loads``) and the folder of their ``rows``."""
+        if (target, gen) not in self._ledgers:
+            path = f"{self._gen_path(target, gen)}/_merged/loads.json"
+            if not self._exists(path):
+                return {"loads": {}}
+            ledger = json.loads(self._read_text(path))
+            self._ledgers[target, gen] = {**ledger, "loads": {int(b): stats for b, stats in ledger["loads"].items()}}
+        return self._ledgers[target, gen]
+
+    def _merged_rows(self, target: str, gen: int) -> DataFrame:
+        schema = T.StructType([*self.schema(target, gen), T.StructField(LOAD_COLUMN, T.IntegerType())])
+        return self.spark.read.schema(schema).parquet(f"{self._gen_path(target, gen)}/_merged/{self._merged(target, gen)['rows']}")
 
     def _schema_files(self, target: str, gen: int) -> list[str]:
         names = self._list(self._gen_path(target, gen))
@@ -255,7 +279,12 @@ class VaultStore:
             reader = reader.schema(T.StructType(schema.fields + [T.StructField(LOAD_COLUMN, T.IntegerType())]))
         else:
             reader = reader.option("mergeSchema", "true")
-        df = reader.parquet(path)
+        if not self._merged(target, gen)["loads"]:
+            df = reader.parquet(path)
+        else:
+            df = self._merged_rows(target, gen)
+            if self._loads_apart(target, gen):
+                df = df.unionByName(reader.parquet(path))
         if upto is not None:
             df = df.filter(F.col(LOAD_COLUMN) <= F.lit(upto))
         return df if with_load else df.drop(LOAD_COLUMN)
@@ -279,7 +308,7 @@ class VaultStore:
         """
         gen = self.create(target, rows.schema) if gen is None else gen
         final = f"{self._gen_path(target, gen)}/{LOAD_COLUMN}={batch_no}"
-        if self._exists(final):
+        if self._exists(final) or batch_no in self._merged(target, gen)["loads"]:
             return Committed(target, batch_no, self.count_load(target, batch_no, gen), False)
         staging = f"{self.target_path(target)}/_staging/{uuid.uuid4().hex}"
         observed = Observation(f"append_{target}_{batch_no}_{uuid.uuid4().hex[:8]}")
@@ -299,11 +328,63 @@ class VaultStore:
     def read_load(self, target: str, batch_no: int, gen: int | None = None) -> DataFrame:
         """The rows one committed load appended, with the target's schema."""
         gen = self.generation(target) if gen is None else gen
+        if batch_no in self._merged(target, gen)["loads"]:
+            return self._merged_rows(target, gen).filter(F.col(LOAD_COLUMN) == batch_no).drop(LOAD_COLUMN)
         path = f"{self._gen_path(target, gen)}/{LOAD_COLUMN}={batch_no}"
         schema = self.schema(target, gen)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(path)
 
+    # -- compaction -----------------------------------------------------------
+    def data_files(self, target: str) -> int:
+        """How many data files a reader of the whole target opens."""
+        rows = self.read(target)
+        return 0 if rows is None else len(rows.inputFiles())
+
+    def _bytes(self, path: str) -> int:
+        return int(self._fs.getContentSummary(self._Path(path)).getLength())
+
+    def compact(self, target: str, file_bytes: int = FILE_BYTES) -> None:
+        """Merge all loads of a target into data files of about ``file_bytes``; no row changes.
+
+        The next generation gets the merged rows, sorted by load so that readers
+        of some loads skip the rest, a ledger with the statistics of every load,
+        and the newest kept state alone. Readers switch to it in one step, so a
+        stop before that changes nothing. Later loads get folders of their own
+        again. Nothing is written if no load came since the last compaction.
+        Loads must not run meanwhile.
+        """
+        gen = self.generation(target)
+        apart = [] if gen is None else self._loads_apart(target, gen)
+        if not apart:
+            return
+        loads, schema, old = self.loads(target, gen), self.schema(target, gen), self._gen_path(target, gen)
+        stats = {b: self._load_stats(target, b, gen) or {"rows": self.count_load(target, b, gen)} for b in loads}
+        rows, state = self.read(target, with_load=True, gen=gen), self.latest_state(target, gen)
+        size = sum(self._bytes(f"{old}/{LOAD_COLUMN}={b}") for b in apart)
+        if len(apart) < len(loads):
+            size += self._bytes(f"{old}/_merged")
+
+        new = self.new_generation(target)
+        self._record_schema(target, new, schema)
+        # A key that holds many rows of one load is cut by the hash of the whole row.
+        hashed = F.xxhash64(*[f.name for f in schema if "map<" not in f.dataType.simpleString()])
+        needed, files = max(1, math.ceil(size / file_bytes)), 0
+        # Small files take more room than their rows need. Should more than a tenth of the new files be too many, write once more.
+        while not files or needed * 10 < files * 9:
+            files, name = needed, f"rows-{needed}"
+            parts = rows.repartition(1) if files == 1 else rows.repartitionByRange(files, LOAD_COLUMN, rows.columns[0], hashed)
+            path = f"{self._gen_path(target, new)}/_merged/{name}"
+            parts.sortWithinPartitions(LOAD_COLUMN, rows.columns[0]).write.parquet(path)
+            needed = max(1, math.ceil(self._bytes(path) / file_bytes))
+        written, expected = self.spark.read.parquet(path).count(), sum(s["rows"] for s in stats.values())
+        if written != expected:
+            raise RuntimeError(f"{target}: {written} rows merged of {expected}; the target stays as it was")
+        self._touch(f"{self._gen_path(target, new)}/_merged/loads.json", json.dumps({"rows": name, "loads": stats}))
+        if state is not None:
+            self.write_current(target, loads[-1], state.coalesce(files), new)
+        self.publish_generation(target, new)
+
     # -- current state ------------------------------------------------------
     def _current_path(self, target: str, batch_no: int, gen: int) -> str:
         return f"{self._gen_path(target, gen)}/_current/{LOAD_COLUMN}={batch_no}"
@@ -350,7 +431,7 @@ class VaultStore:
     def _load_stats(self, target: str, batch_no: int, gen: int) -> dict | None:
         path = f"{self._gen_path(target, gen)}/{LOAD_COLUMN}={batch_no}/_stats.json"
         if not self._exists(path):
-            return None
+            return self._merged(target, gen)["loads"].get(batch_no)
         return json.loads(self._read_text(path))
 
     def load_tag(self, target: str, batch_no: int) -> str | None:
