@@ -2,11 +2,12 @@
 
 Each source gets a target number of words. Among all document rates that meet
 the targets, the mix takes those closest in entropy to taking every document
-once, while the mean document length of a source stays as it was. The optimum
-is an exponential tilt ``exp(a + b * length)`` per source, whose two
-coefficients are found by Newton's method on the convex dual; every iteration
-is one aggregation over the histogram of document lengths. Rates are then
-rounded to whole copies so that the words taken add up to the target.
+once. They are an exponential tilt ``exp(b * length)``, cut off at the most
+copies a document may have: a source that must grow repeats its longer
+documents, one that must shrink gives those up first. Newton's method finds the
+coefficient of every source on the convex dual; each iteration is one
+aggregation over the histogram of document lengths. Rates are then rounded to
+whole copies so that the words taken add up to the target.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from vaultline.llm.common import BLANK, saved, table
 
 MAX_COPIES = 3
 WEIGHTS = (5.0, 2.0, 1.0)
-_ITERATIONS = 9
-_BINS = 1024
+_ITERATIONS = 12
+_BINS = 2048
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:
@@ -53,33 +54,37 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, cap:
                        .otherwise(F.col("weight") * shared).alias("target"))
 
 
-def tilts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """``targets`` with the tilt (``a``, ``b``) and mean length of each source.
+def tilts(sizes: DataFrame, targets: DataFrame, cap: int = MAX_COPIES) -> DataFrame:
+    """``targets`` with the tilt ``b`` and mean length of each source that has words.
 
-    Solves, per source, sum(rate * size) = target and sum(rate) = documents *
-    target / source_size for rate = exp(a + b * size / mean).
+    Solves, per source, sum(rate * size) = target for
+    rate = least(cap, exp(b * size / mean)).
     """
     lengths = saved(sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), "lengths")
-    means = lengths.groupBy("source").agg((F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean"),
-                                          F.sum("n").alias("n_docs"))
+    means = lengths.groupBy("source").agg((F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean"), F.min("size").alias("least"))
+    # With this b even the shortest document has the rate of the whole source, so the solution lies between it and 0.
+    far = F.ln(F.col("target") / F.col("source_size")) * F.col("mean") / F.col("least")
+    everything = F.col("target") >= cap * F.col("source_size") * (1 - 1e-9)
     state = saved(targets.join(means, targets["source"].eqNullSafe(means["source"])).drop(means["source"])
-                  .withColumns({"a": F.lit(0.0), "b": F.lit(0.0)}), "tilt")
+                  .withColumns({"low": F.when(everything, far).otherwise(F.least(far, F.lit(0.0))), "high": F.greatest(far, F.lit(0.0)),
+                                "b": F.when(everything, far).otherwise(0.0)}).drop("least"), "tilt")
     for _ in range(_ITERATIONS):
         x = F.col("size") / F.col("mean")
-        rate = F.col("n") * F.exp(F.col("a") + F.col("b") * x)
+        rate, words = F.exp(F.col("b") * x), F.col("n") * F.col("size")
         sums = (lengths.join(state.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-                .groupBy("source").agg(F.sum(rate).alias("s0"), F.sum(rate * x).alias("s1"), F.sum(rate * x * x).alias("s2"))
+                .groupBy("source").agg(F.sum(words * F.least(F.lit(float(cap)), rate)).alias("got"),
+                                       F.sum(F.when(rate < cap, words * x * rate).otherwise(0.0)).alias("slope"))
                 .withColumnRenamed("source", "of"))
-        want = F.col("n_docs") * F.col("target") / F.col("source_size")
-        g0, g1 = F.col("s0") - want, F.col("s1") - want  # mean of size / mean is 1
-        det = F.col("s0") * F.col("s2") - F.col("s1") * F.col("s1")
-        same = det <= 1e-9 * F.col("s0") * F.col("s2")  # all documents of one length: b has no effect
-        step_a = F.when(same, g0 / F.col("s0")).otherwise((F.col("s2") * g0 - F.col("s1") * g1) / det)
-        step_b = F.when(same, 0.0).otherwise((F.col("s0") * g1 - F.col("s1") * g0) / det)
+        few = F.col("got") < F.col("target")
+        # Newton's step on the logarithm of the words taken; where it leaves the interval, the middle.
+        step = F.col("b") + F.ln(F.col("target") / F.col("got")) * F.col("got") / F.nullif(F.col("slope"), F.lit(0.0))
         state = saved(state.join(sums, F.col("source").eqNullSafe(F.col("of")))
-                      .withColumns({"a": F.col("a") - step_a, "b": F.col("b") - step_b})
+                      .withColumns({"low": F.when(few, F.col("b")).otherwise(F.col("low")),
+                                    "high": F.when(few, F.col("high")).otherwise(F.col("b")), "step": step})
+                      .withColumn("b", F.when(F.col("step").between(F.col("low"), F.col("high")), F.col("step"))
+                                  .otherwise((F.col("low") + F.col("high")) / 2))
                       .select(*state.columns), "tilt")
-    return state
+    return state.drop("low", "high")
 
 
 def mix(sizes: DataFrame, targets: DataFrame, cap: int = MAX_COPIES) -> DataFrame:
@@ -91,23 +96,27 @@ def mix(sizes: DataFrame, targets: DataFrame, cap: int = MAX_COPIES) -> DataFram
     than its smallest spare document where it can. Documents without words get
     no copies; a null source is a source of its own; reruns agree.
     """
-    rates = tilts(sizes, targets).withColumnRenamed("source", "of")
-    rate = F.least(F.lit(float(cap)), F.round(F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean")), 9))
+    rates = tilts(sizes, targets, cap).withColumnRenamed("source", "of")
+    rate = F.round(F.least(F.lit(float(cap)), F.exp(F.col("b") * F.col("size") / F.col("mean"))), 9)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 40)) / float(1 << 40)
     docs = saved(sizes.where("size > 0").join(rates, F.col("source").eqNullSafe(F.col("of")))
                  .withColumn("rate", rate)
                  .select("doc_id", "source", "size", F.floor("rate").alias("whole"),
                          (draw - (F.col("rate") - F.floor("rate")) + 1).alias("turn")), "rates")
-    # Documents are rounded up in order of turn until the target is reached: find that turn bin by bin.
+    # Documents get one more copy in order of turn until the target is reached, and another one turn later where
+    # all have had theirs. Those longer than all that is missing (``room``) are passed over. Find the last turn bin by bin.
     cut = saved(docs.groupBy(F.col("source").alias("of")).agg(F.sum(F.col("whole") * F.col("size")).alias("base"))
                 .join(targets, F.col("of").eqNullSafe(F.col("source")))
-                .select("of", (F.col("target") - F.col("base")).alias("missing"), F.lit(0.0).alias("turn_from")), "cut")
-    width = 2.0
+                .select("of", (F.col("target") - F.col("base")).alias("missing"), F.lit(0.0).alias("turn_from"))
+                .withColumn("room", F.col("missing")), "cut")
+    width = cap + 1.0
     for _ in range(2):
         width /= _BINS
         bin_of = F.floor((F.col("turn") - F.col("turn_from")) / width)
-        bins = (docs.where(F.col("whole") < cap).join(cut, F.col("source").eqNullSafe(F.col("of")))
-                .withColumn("bin", bin_of).where((F.col("bin") >= 0) & (F.col("bin") < _BINS))
+        bins = (docs.where(F.col("whole") < cap)
+                .select("source", "size", F.explode(F.sequence(F.lit(0), (cap - 1 - F.col("whole")).cast("int"))).alias("later"), "turn")
+                .withColumn("turn", F.col("turn") + F.col("later")).join(cut, F.col("source").eqNullSafe(F.col("of")))
+                .where("size <= room").withColumn("bin", bin_of).where((F.col("bin") >= 0) & (F.col("bin") < _BINS))
                 .groupBy("of", "missing", "turn_from", "bin").agg(F.sum("size").alias("words")))
         upto = Window.partitionBy("of").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
         full = bins.withColumn("sum", F.sum("words").over(upto)).where(F.col("sum") <= F.col("missing"))
@@ -118,8 +127,9 @@ def mix(sizes: DataFrame, targets: DataFrame, cap: int = MAX_COPIES) -> DataFram
         cut = saved(cut.alias("c").join(done.withColumnRenamed("of", "d"), F.col("of").eqNullSafe(F.col("d")), "left")
                     .join(first_over.withColumnRenamed("of", "f"), F.col("of").eqNullSafe(F.col("f")), "left")
                     .select("of", (F.col("missing") - F.coalesce("used", F.lit(0))).alias("missing"),
-                            (F.col("turn_from") + width * F.coalesce("next", F.lit(_BINS))).alias("turn_from")), "cut")
-    copies = F.col("whole") + F.when((F.col("whole") < cap) & (F.col("turn") < F.col("turn_from")), 1).otherwise(0)
+                            (F.col("turn_from") + width * F.coalesce("next", F.lit(_BINS))).alias("turn_from"), "room"), "cut")
+    more = F.when(F.col("size") <= F.col("room"), F.greatest(F.lit(0), F.ceil(F.col("turn_from") - F.col("turn")))).otherwise(0)
+    copies = F.least(F.lit(cap), F.col("whole") + more)
     taken = saved(docs.join(cut, F.col("source").eqNullSafe(F.col("of")))
                   .select("doc_id", "source", "size", copies.alias("copies")), "copies")
     # What is still missing is filled with the largest documents that fit.
