@@ -85,6 +85,15 @@ def test_personal_data_has_places_in_code_points(spark):
     assert rows[2].spans == "" and rows[3].n_card == 0
 
 
+def test_redaction_is_learnt_from_every_span(spark):
+    # Made up for the test: very many words with a digit, and one address.
+    span = "named_struct('start', 0, 'end', length({0}), 'match', {0}, 'before', '', 'after', '', 'known', {1}) AS s"
+    spans = spark.range(400_000).selectExpr(span.format("concat('w', id % 10)", "false"))
+    known = spark.range(1).selectExpr(span.format("'anna@example.org'", "true"))
+    redacted = pii.learn_redaction(spans.unionByName(known))
+    assert [r.s.match for r in spans.limit(5).unionByName(known).where(redacted).collect()] == ["anna@example.org"]
+
+
 def test_near_duplicates_are_linked(spark):
     texts = ODD + [prose(9, 400), prose(9, 400) + " end", prose(9, 380)]
     rows = {r.doc_id: r for r in near_dups.near_duplicates(frame(spark, texts)).collect()}

@@ -11,6 +11,8 @@ no text is shuffled and nothing runs outside the JVM.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +21,6 @@ from pyspark.sql import functions as F
 from vaultline.llm.common import saved, table
 from vaultline.llm.trees import tree_sql, trees
 
-#: Proposed spans that the trees are learnt from, at most.
-TRAINING_SPANS = 50_000
 #: A proposal is redacted if it scores higher than this share of the known personal data.
 TYPICAL = 0.2
 
@@ -108,20 +108,24 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
         s -> named_struct('start', s.start, 'end', s.end, 'match', s.match, 'before', s.before, 'after', s.after, 'known', exists(base, b -> b.start = s.start AND b.end = s.end)))""")).drop("wide")
 
 
-def learn_redaction(spans: DataFrame, limit: int = TRAINING_SPANS) -> str | None:
+def learn_redaction(spans: DataFrame) -> str | None:
     """SQL condition for a span ``s`` to be redacted, from spans ``s`` with the flag ``known``.
 
-    None if there is no known personal data to learn from, or nothing else.
+    Every span counts: those with equal features are one row, weighted by their
+    number. None if there is no known personal data to learn from, or nothing else.
     """
     names = list(FEATURES)
-    total = spans.count()
-    chosen = spans.where(F.pmod(F.xxhash64("s"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, limit / max(1, total))))
-    rows = saved(chosen.select(F.expr("double(s.known)").alias("label"), *[F.expr(f"double({sql})").alias(n) for n, sql in FEATURES.items()]), "spans")
-    if rows.select("label").distinct().count() < 2:
+    described = spans.select(F.expr("double(s.known)").alias("label"), *[F.expr(f"double({sql})").alias(n) for n, sql in FEATURES.items()])
+    rows = saved(described.groupBy("label", *names).agg(F.count(F.lit(1)).alias("weight")), "spans")
+    per_label = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    if len(per_label) < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=7).fit(rows.withColumn("features", array_to_vector(F.array(*names))))
+    # The trees look for split points in as many rows as the square of the bins.
+    bins = max(32, math.isqrt(sum(per_label.values())) + 1)
+    model = (GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=7, maxBins=bins, weightCol="weight")
+             .fit(rows.withColumn("features", array_to_vector(F.array(*names)))))
     margin = " + ".join(f"{w!r}D * ({tree_sql(tree, names)})" for w, tree in zip(model.treeWeights, trees(model), strict=True))
-    typical = rows.where("label = 1").agg(F.expr(f"percentile_approx({margin}, {TYPICAL}D, 10000)")).first()[0]
+    typical = rows.where("label = 1").agg(F.expr(f"percentile({margin}, {TYPICAL}D, weight)")).first()[0]
     over_spans = " + ".join(f"{w!r}D * ({tree_sql(tree, [f'double({FEATURES[n]})' for n in names])})"
                             for w, tree in zip(model.treeWeights, trees(model), strict=True))
     return f"{over_spans} >= {max(typical, 0.0)!r}D"
