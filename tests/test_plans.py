@@ -36,6 +36,21 @@ def test_next_load_plan(vault, name):
         assert "WindowGroupLimit" in text
 
 
+@pytest.mark.parametrize("name", ["customer_esat_history", "customer_sat_history"])
+def test_stage_and_history_are_shuffled_once(vault, name):
+    conf, small_side = vault.spark.conf, "spark.sql.autoBroadcastJoinThreshold"
+    usual = conf.get(small_side)
+    conf.set(small_side, "-1")
+    try:
+        target = BY_NAME[name]
+        text = plan_text(rows_to_append(target, stages_of(vault, target, 8), vault.store.read(name),
+                                        timestamp_literal("2026-01-01 08:30:00"), vault.config, 8,
+                                        mark=timestamp_literal("2020-01-01 00:00:00")))
+    finally:
+        conf.set(small_side, usual)
+    assert text.count("Exchange hashpartitioning") == 2
+
+
 def test_business_view_plan(vault):
     text = plan_text(business.customer_attributes(vault))
     for op in FORBIDDEN:

@@ -97,6 +97,12 @@ def test_current_state_falls_back_to_history(spark, small):
         assert plain.store.read_current(name, 8) is not None
 
 
+def test_a_run_of_many_loads_keeps_one_state(spark, small):
+    vault = open_vault(spark, small, ["customer_sat_history"], name="one-state")
+    run(vault, upto=3)
+    assert [vault.store.read_current("customer_sat_history", b) is not None for b in (1, 2, 3)] == [False, False, True]
+
+
 def _copied(spark, source_dir, tmp_path, **changed):
     """The extracts in a folder of their own, some tables replaced by the given rows."""
     for name in ("extract_log", "crm_customer", "erp_account"):

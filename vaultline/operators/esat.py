@@ -21,8 +21,9 @@ Live-and-present and deleted-and-absent append nothing, and stored end dates
 are never updated, so the current state is always the latest row.
 
 The loader never reads the hub or link, so both can load in parallel.
-Plan: first row per key over the unioned stages, one full outer join with
-the latest stored row per key, one projection.
+Plan: first row per key over the unioned stages and the latest stored row per
+key, brought together by grouping. NULL keys group together, and both sides are
+dealt out by key already, so no row is shuffled a second time.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from vaultline.config import DEFAULT, VaultConfig
 from vaultline.operators.clock import wall_clock
 from vaultline.operators.hub import _as_stages
-from vaultline.operators.ranking import null_safe_on, top_per_key
+from vaultline.operators.ranking import top_per_key
 
 
 def latest_effectivity(
@@ -100,12 +101,13 @@ def esat(
         latest = latest_effectivity(existing.select(*keys, ldts, src, start, deleted), keys, config)
     else:
         latest = latest.select(*keys, ldts, src, start, deleted)
-    s = first.withColumn("__s", F.lit(True)).alias("s")
-    p = latest.withColumn("__p", F.lit(True)).alias("p")
-    joined = s.join(p, null_safe_on(s, p, keys), "full_outer")
+    s = first.select(*keys, F.struct(ldts, src).alias("s"))
+    p = latest.select(*keys, F.struct(ldts, src, deleted).alias("p"))
+    joined = s.unionByName(p, allowMissingColumns=True).groupBy(*keys).agg(
+        F.first("s", ignorenulls=True).alias("s"), F.first("p", ignorenulls=True).alias("p")
+    )
 
-    s_present = F.col("s.__s").isNotNull()
-    p_present = F.col("p.__p").isNotNull()
+    s_present, p_present = F.col("s").isNotNull(), F.col("p").isNotNull()
     p_deleted = F.coalesce(F.col(f"p.{deleted}"), F.lit(False))
     s_ldts, p_ldts = F.col(f"s.{ldts}"), F.col(f"p.{ldts}")
 
@@ -113,16 +115,13 @@ def esat(
     closed = ~s_present & p_present & ~p_deleted
     reopened = s_present & p_present & p_deleted
 
-    key_cols = [
-        F.when(s_present, F.col(f"s.{k}")).otherwise(F.col(f"p.{k}")).alias(k) for k in keys
-    ]
     new_ldts = (
         F.when(opened, s_ldts)
         .when(closed, as_of)
         .otherwise(F.when(s_ldts > p_ldts, s_ldts).otherwise(as_of))
     )
     return joined.filter(opened | closed | reopened).select(
-        *key_cols,
+        *keys,
         new_ldts.alias(ldts),
         F.when(closed, F.col(f"p.{src}")).otherwise(F.col(f"s.{src}")).alias(src),
         F.when(closed, p_ldts).otherwise(s_ldts).alias(start),

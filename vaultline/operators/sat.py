@@ -9,9 +9,9 @@ With the high-water mark on, an incremental load first drops every staged
 row whose load time is not later than the newest stored row; an empty target
 has no mark and filters nothing.
 
-Plan: the stored history is restricted to the staged keys with a semi-join
-*before* ranking, so only the history of keys present in the batch is
-shuffled; the latest version per key then meets the stage in one left join.
+Plan: the latest version per key, without its payload, meets the stage in one
+left join. Staged rows are fingerprinted after that join: a fingerprint does
+not compress, so it is not sent with every row of a snapshot.
 """
 
 from __future__ import annotations
@@ -154,9 +154,10 @@ def sat(
     maintained beside the history (see ``current_state``); the history is
     then not ranked.
     """
-    staged = with_hashdiff(
-        stage, hk, payload, hashdiff_name, case_sensitive, exclude, config, hashdiff_columns
-    )
+    if check_unique or existing is None:
+        staged = with_hashdiff(
+            stage, hk, payload, hashdiff_name, case_sensitive, exclude, config, hashdiff_columns
+        )
     if check_unique:
         bad = unique_violations(staged, hk, hashdiff_name, config).limit(1).collect()
         if bad:
@@ -166,24 +167,24 @@ def sat(
 
     mark_on = config.high_water_mark if high_water_mark_on is None else high_water_mark_on
     if mark_on:
-        staged = apply_high_water_mark(staged, existing, config, mark)
+        stage = apply_high_water_mark(stage, existing, config, mark)
 
-    staged_keys = staged.select(hk).distinct()
     if latest is None:
         stored = existing.select(hk, hashdiff_name, config.ldts, config.source)
-        stored = stored.join(staged_keys, on=hk, how="left_semi")
         latest = latest_versions(stored, [hk], hashdiff_name, config)
-    else:
-        latest = latest.join(staged_keys, on=hk, how="left_semi")
     latest = latest.select(
         F.col(hk),
         F.col(hashdiff_name).alias("__p_hd"),
         F.col(config.ldts).alias("__p_ldts"),
     )
-    compared = staged.join(latest, on=hk, how="left")
+    before = ["__p_hd", "__p_ldts"]
+    compared = with_hashdiff(
+        stage.join(latest, on=hk, how="left"), hk, [*payload, *before], hashdiff_name, case_sensitive,
+        [*exclude, *before], config, hashdiff_columns,
+    )
     changed = (F.col(hashdiff_name) != F.col("__p_hd")) & (F.col(config.ldts) > F.col("__p_ldts"))
     keep = F.col("__p_hd").isNull() | changed
-    return compared.filter(keep).select(*staged.columns).distinct()
+    return compared.filter(keep).drop(*before).distinct()
 
 
 def sat_from_archive(

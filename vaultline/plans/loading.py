@@ -23,6 +23,7 @@ import time
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,7 +82,7 @@ class Vault:
     targets: tuple[Target, ...] = TARGETS
     config: VaultConfig = DEFAULT
     parallelism: int = 8
-    # Keep each satellite's latest row per key beside its history, so a load
+    # Keep each satellite's latest row per key beside its history, so the next run
     # reads that state instead of ranking the whole history.
     keep_current: bool = True
 
@@ -136,10 +137,13 @@ def load_target(
     catalog: dict[tuple[int, str], BatchInfo],
     gen: int | None = None,
     as_of: str | None = None,
+    keep: bool = True,
 ) -> Committed | None:
     """Load one batch into one target; None if the target skips that batch.
 
     A batch already committed is reported from the store and not applied again.
+    ``keep`` writes the latest row per key after the load; a run of several
+    loads does so once, after its last.
     """
     if skipped(target, batch_no, catalog):
         return None
@@ -158,29 +162,51 @@ def load_target(
         clock = timestamp_literal(as_of or clock_of(target, batch_no, catalog))
     stages = stages_of(vault, target, batch_no)
     mark = known_mark(store, target, existing, vault.config, gen)
-    keeps = vault.keep_current and target.kind in ("sat", "msat", "esat")
-    current = previous_state(vault, target, existing, gen) if keeps else None
-    delta = rows_to_append(target, stages, existing, clock, vault.config, batch_no, mark, current)
+    rows, is_latest = recent_rows(vault, target, existing, gen)
+    delta = rows_to_append(target, stages, rows, clock, vault.config, batch_no, mark, rows if is_latest else None)
     committed = store.append(target.name, batch_no, delta, gen, max_columns=[vault.config.ldts])
-    if keeps and committed.applied and committed.rows:
-        appended = store.read_load(target.name, batch_no, gen)
-        rows = appended if current is None else appended.unionByName(current, allowMissingColumns=True)
-        store.write_current(target.name, batch_no, current_state(target, rows, vault.config), gen)
+    if keep and committed.applied:
+        keep_state(vault, target, gen)
     return replace(committed, seconds=time.monotonic() - began)
 
 
-def previous_state(vault: Vault, target: Target, existing, gen=None):
-    """The maintained latest row per key after the last committed load.
+def recent_rows(vault: Vault, target: Target, existing: DataFrame | None, gen: int | None = None) -> tuple[DataFrame | None, bool]:
+    """Stored rows that hold the latest one of every key, and whether they hold no others.
 
-    Falls back to ranking the stored history when the state of that load was
-    never written (for example after a stop between commit and state write).
+    These are the newest kept state and the rows of the loads after it, or the
+    whole history if no state was kept.
     """
-    if existing is None:
-        return None
-    if not vault.store.loads(target.name, gen):
-        return None
-    state = vault.store.latest_state(target.name, gen)
-    return state if state is not None else current_state(target, existing, vault.config)
+    if existing is None or not _keeps_state(vault, target):
+        return existing, False
+    newer: list[DataFrame] = []
+    for b in reversed(vault.store.loads(target.name, gen)):
+        state = vault.store.read_current(target.name, b, gen)
+        if state is not None:
+            return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), newer, state), not newer
+        if vault.store.count_load(target.name, b, gen):
+            newer.append(vault.store.read_load(target.name, b, gen))
+    return existing, False
+
+
+def previous_state(vault: Vault, target: Target) -> DataFrame | None:
+    """A satellite's latest row per key after its last load; None if it holds no load."""
+    rows, is_latest = recent_rows(vault, target, vault.store.read(target.name))
+    return rows if rows is None or is_latest else current_state(target, rows, vault.config)
+
+
+def _keeps_state(vault: Vault, target: Target) -> bool:
+    return vault.keep_current and target.kind in ("sat", "msat", "esat")
+
+
+def keep_state(vault: Vault, target: Target, gen: int | None = None) -> None:
+    """Write a satellite's latest row per key after its last load that appended rows, unless it is kept already."""
+    store = vault.store
+    rows, is_latest = recent_rows(vault, target, store.read(target.name, gen=gen), gen)
+    if rows is None or is_latest or not _keeps_state(vault, target):
+        return
+    last = next((b for b in reversed(store.loads(target.name, gen)) if store.count_load(target.name, b, gen)), None)
+    if last is not None:
+        store.write_current(target.name, last, current_state(target, rows, vault.config), gen)
 
 
 def known_mark(store: VaultStore, target: Target, existing, config: VaultConfig, gen=None):
@@ -268,7 +294,9 @@ def run(
                         stopped.set()
                         return out
                     budget[0] -= 1
-            out.append(load_target(vault, t, b, catalog, g))
+            out.append(load_target(vault, t, b, catalog, g, keep=False))
+        if any(c.applied for c in out):
+            keep_state(vault, t, g)
         return out
 
     results = in_parallel([(lambda t=t: chain(t)) for t in vault.targets], vault.parallelism)

@@ -46,7 +46,7 @@ def _compared(vault: Vault, effectivity: Target, attributes: Target, batch_no: i
             fingerprint = F.col(attributes.hashdiff)
         found.append(_sightings(attributes, staged, fingerprint, delivered=source in effectivity.sources, described=described))
     for target, flag in ((effectivity, "live"), (attributes, "stored")):
-        rows = previous_state(vault, target, vault.store.read(target.name))
+        rows = previous_state(vault, target)
         if rows is None:
             continue
         if flag == "live":
