@@ -45,7 +45,7 @@ def latest_effectivity(
     """Latest stored effectivity row per key: newest load time, ties deleted first."""
     order = [
         F.col(config.ldts).desc_nulls_last(),
-        F.coalesce(F.col(config.is_deleted), F.lit(False)).desc(),
+        F.col(config.is_deleted).desc_nulls_last(),
         F.col(config.source).asc_nulls_last(),
         F.col(config.start_date).desc_nulls_last(),
     ]

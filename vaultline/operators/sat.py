@@ -99,7 +99,7 @@ def latest_versions(
     """
     order = [F.col(config.ldts).desc_nulls_last()]
     if deleted_first:
-        order.append(F.coalesce(F.col(config.is_deleted), F.lit(False)).desc())
+        order.append(F.col(config.is_deleted).desc_nulls_last())
     order += [F.col(hashdiff_name).asc_nulls_last(), F.col(config.source).asc_nulls_last()]
     named = {c.lower() for c in (*keys, hashdiff_name, config.ldts, config.source)}
     order += [F.col(f.name).asc_nulls_last() for f in existing.schema

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from vaultline.config import DEFAULT, VaultConfig
 from vaultline.operators.clock import timestamp_literal, wall_clock
+from vaultline.plans.dealing import DealtSnapshots
 from vaultline.plans.model import TARGETS, Target, current_state, rows_to_append, stage_for
 from vaultline.sources.extracts import (
     BatchInfo,
@@ -38,7 +39,7 @@ from vaultline.sources.extracts import (
     batch_catalog,
     delivered_batches,
 )
-from vaultline.sources.store import Committed, VaultStore
+from vaultline.sources.store import Buckets, Committed, VaultStore
 
 
 T_ = TypeVar("T_")
@@ -138,12 +139,14 @@ def load_target(
     gen: int | None = None,
     as_of: str | None = None,
     keep: bool = True,
+    snapshots: DealtSnapshots | None = None,
 ) -> Committed | None:
     """Load one batch into one target; None if the target skips that batch.
 
     A batch already committed is reported from the store and not applied again.
     ``keep`` writes the latest row per key after the load; a run of several
-    loads does so once, after its last.
+    loads does so once, after its last. ``snapshots`` are shared with the other
+    targets of a run.
     """
     if skipped(target, batch_no, catalog):
         return None
@@ -160,13 +163,14 @@ def load_target(
         clock = wall_clock()
     else:
         clock = timestamp_literal(as_of or clock_of(target, batch_no, catalog))
-    stages = stages_of(vault, target, batch_no)
+    buckets = None if snapshots is None else snapshots.buckets(target)
+    stages = stages_of(vault, target, batch_no) if buckets is None else snapshots.stages(target, batch_no)
     mark = known_mark(store, target, existing, vault.config, gen)
     rows, is_latest = recent_rows(vault, target, existing, gen)
     delta = rows_to_append(target, stages, rows, clock, vault.config, batch_no, mark, rows if is_latest else None)
-    committed = store.append(target.name, batch_no, delta, gen, max_columns=[vault.config.ldts])
+    committed = store.append(target.name, batch_no, delta, gen, max_columns=[vault.config.ldts], buckets=buckets)
     if keep and committed.applied:
-        keep_state(vault, target, gen)
+        keep_state(vault, target, gen, buckets)
     return replace(committed, seconds=time.monotonic() - began)
 
 
@@ -176,16 +180,24 @@ def recent_rows(vault: Vault, target: Target, existing: DataFrame | None, gen: i
     These are the newest kept state and the rows of the loads after it, or the
     whole history if no state was kept.
     """
-    if existing is None or not _keeps_state(vault, target):
-        return existing, False
+    if existing is None:
+        return None, False
+    if not _keeps_state(vault, target):
+        return _history(vault, target, existing, gen), False
     newer: list[DataFrame] = []
     for b in reversed(vault.store.loads(target.name, gen)):
-        state = vault.store.read_current(target.name, b, gen)
+        state = vault.store.read_current(target.name, b, gen, dealt=not newer)
         if state is not None:
             return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), newer, state), not newer
         if vault.store.count_load(target.name, b, gen):
             newer.append(vault.store.read_load(target.name, b, gen))
-    return existing, False
+    return _history(vault, target, existing, gen), False
+
+
+def _history(vault: Vault, target: Target, existing: DataFrame, gen: int | None) -> DataFrame:
+    """All stored rows, by their buckets where the store has them."""
+    dealt = vault.store.read_dealt(target.name, gen)
+    return existing if dealt is None else dealt
 
 
 def previous_state(vault: Vault, target: Target) -> DataFrame | None:
@@ -198,7 +210,7 @@ def _keeps_state(vault: Vault, target: Target) -> bool:
     return vault.keep_current and target.kind in ("sat", "msat", "esat")
 
 
-def keep_state(vault: Vault, target: Target, gen: int | None = None) -> None:
+def keep_state(vault: Vault, target: Target, gen: int | None = None, buckets: Buckets | None = None) -> None:
     """Write a satellite's latest row per key after its last load that appended rows, unless it is kept already."""
     store = vault.store
     rows, is_latest = recent_rows(vault, target, store.read(target.name, gen=gen), gen)
@@ -206,7 +218,7 @@ def keep_state(vault: Vault, target: Target, gen: int | None = None) -> None:
         return
     last = next((b for b in reversed(store.loads(target.name, gen)) if store.count_load(target.name, b, gen)), None)
     if last is not None:
-        store.write_current(target.name, last, current_state(target, rows, vault.config), gen)
+        store.write_current(target.name, last, current_state(target, rows, vault.config), gen, buckets)
 
 
 def known_mark(store: VaultStore, target: Target, existing, config: VaultConfig, gen=None):
@@ -256,11 +268,16 @@ def _held(target: Target, batch_no: int, catalog, delivered: Delivered) -> bool:
     return bool(missing)
 
 
+def dealt_snapshots(vault: Vault, keep: bool = False) -> DealtSnapshots:
+    return DealtSnapshots(vault.extracts, vault.targets, vault.config, keep)
+
+
 def run(
     vault: Vault,
     upto: int | None = None,
     stop_after: int | None = None,
     gen: dict[str, int] | None = None,
+    snapshots: DealtSnapshots | None = None,
 ) -> list[Committed]:
     """Load every batch (up to ``upto``) in order into every target.
 
@@ -271,8 +288,12 @@ def run(
     Restartable: loads committed by an earlier run are skipped. ``stop_after``
     ends the run with ``LoadStopped`` once that many new loads have been
     committed, for maintenance windows. A target stops before a batch that a
-    source of it has not delivered.
+    source of it has not delivered. ``snapshots`` may be given to share them
+    between runs over the same batches.
     """
+    if snapshots is None:
+        with dealt_snapshots(vault) as own:
+            return run(vault, upto, stop_after, gen, own)
     catalog = vault.catalog()
     delivered = check_intake(vault)
     batches = [b for b in vault.batches(catalog) if upto is None or b <= upto]
@@ -294,9 +315,10 @@ def run(
                         stopped.set()
                         return out
                     budget[0] -= 1
-            out.append(load_target(vault, t, b, catalog, g, keep=False))
+            out.append(load_target(vault, t, b, catalog, g, keep=False, snapshots=snapshots))
+            snapshots.loaded(t, b)
         if any(c.applied for c in out):
-            keep_state(vault, t, g)
+            keep_state(vault, t, g, snapshots.buckets(t))
         return out
 
     results = in_parallel([(lambda t=t: chain(t)) for t in vault.targets], vault.parallelism)
@@ -323,8 +345,10 @@ def load_next_batch(vault: Vault) -> list[Committed]:
         b = next((b for b in batches if b > done), None)
         if b is not None and not _held(t, b, catalog, delivered):
             following[t] = b
-    jobs = [(lambda t=t, b=b: load_target(vault, t, b, catalog)) for t, b in following.items() if b == min(following.values())]
-    results = _parallel(vault, jobs)
+    with dealt_snapshots(vault) as snapshots:
+        jobs = [(lambda t=t, b=b: load_target(vault, t, b, catalog, snapshots=snapshots))
+                for t, b in following.items() if b == min(following.values())]
+        results = _parallel(vault, jobs)
     if any(c.applied for c in results):
         tables_changed(vault.store)
     return results
@@ -350,14 +374,14 @@ def rerun_counts(vault: Vault, batch_no: int) -> DataFrame:
     return vault.spark.createDataFrame(rows, "target string, rows_appended bigint")
 
 
-def full_refresh(vault: Vault) -> list[Committed]:
+def full_refresh(vault: Vault, snapshots: DealtSnapshots | None = None) -> list[Committed]:
     """Rebuild every target from nothing by replaying all batches in order.
 
     The rebuild goes into a new generation of each target; when every target
     is rebuilt, each new generation is published and replaces the old one.
     """
     gens = {t.name: vault.store.new_generation(t.name) for t in vault.targets}
-    results = run(vault, gen=gens)
+    results = run(vault, gen=gens, snapshots=snapshots)
     for t in vault.targets:
         vault.store.publish_generation(t.name, gens[t.name])
     tables_changed(vault.store)

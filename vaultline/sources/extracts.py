@@ -128,6 +128,12 @@ class ExtractDir:
         path = self.table_path(table_name(source_name))
         return self.spark.read.schema(declared_schema(source_name)).parquet(path)
 
+    def bytes(self, source_name: str) -> int:
+        """Size of the files of a source, all batches together."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.table_path(table_name(source_name)))
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return int(files.getContentSummary(path).getLength())
+
     def batch(self, source_name: str, batch_no: int, check: bool = False) -> DataFrame:
         """One delivered snapshot of a source; the filter is pushed down to the scan."""
         return self.extract(source_name, check).filter(F.col("batch_no") == F.lit(batch_no))

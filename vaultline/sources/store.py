@@ -10,6 +10,9 @@ Layout of a target ``t`` under the vault root::
     t/g000002/_merged/       loads merged by a compaction: their rows, and loads.json with their statistics
     t/_staging/<id>/         a load being written
 
+Loads and states can be written in buckets of a hash key (``_buckets.json`` in their
+folder). Rows read from equal buckets meet without being shuffled again.
+
 A load's rows are written to a fresh staging folder and then **renamed**
 into ``load_no=<b>``. The rename is the commit: a reader, and a restarted
 load run, sees either the whole load or nothing, and a committed load is
@@ -33,7 +36,7 @@ import math
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,6 +48,14 @@ LOAD_COLUMN = "load_no"
 FILE_BYTES = 128 << 20
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """How rows are dealt out: by the hash of a key column into a number of files."""
+
+    key: str
+    count: int
+
+
 def _ts_key(text: str) -> tuple[str, str]:
     """Order timestamp text ('yyyy-MM-dd HH:mm:ss[.f]') by value: whole seconds, then fraction."""
     whole, _, fraction = text.partition(".")
@@ -79,6 +90,8 @@ class VaultStore:
         self._states: dict[tuple[str, int], list[str]] = {}
         # Ledgers of merged loads, which never change once written.
         self._ledgers: dict[tuple[str, int], dict] = {}
+        # Buckets of committed folders, which never change.
+        self._buckets: dict[str, Buckets | None] = {}
 
     # -- filesystem helpers ------------------------------------------------
     def _exists(self, path: str) -> bool:
@@ -108,6 +121,39 @@ class VaultStore:
         reader.close()
         return "\n".join(lines)
 
+    def _bucket_table(self, path: str, schema: T.StructType, buckets: Buckets) -> str:
+        """Name a folder and those below it in the session's catalog, the only place where Spark takes buckets from."""
+        name = f"vaultline_{uuid.uuid4().hex}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') "
+                       f"CLUSTERED BY (`{buckets.key}`) INTO {buckets.count} BUCKETS LOCATION '{location}'")
+        return name
+
+    def _write(self, rows: DataFrame, path: str, buckets: Buckets | None) -> None:
+        if buckets is None:
+            rows.write.parquet(path)
+            return
+        name = self._bucket_table(path, rows.schema, buckets)
+        try:
+            rows.write.insertInto(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")  # only the name: the files are not the catalog's
+        self._touch(f"{path}/_buckets.json", json.dumps(asdict(buckets)))
+
+    def _buckets_of(self, path: str) -> Buckets | None:
+        if path not in self._buckets:
+            file = f"{path}/_buckets.json"
+            self._buckets[path] = Buckets(**json.loads(self._read_text(file))) if self._exists(file) else None
+        return self._buckets[path]
+
+    def _read_buckets(self, path: str, schema: T.StructType, buckets: Buckets) -> DataFrame:
+        name = self._bucket_table(path, schema, buckets)
+        try:
+            return self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
     def _commit_folder(self, staging: str, final: str) -> bool:
         """Move a folder written by this run to its final name; False if another run was first.
 
@@ -297,6 +343,7 @@ class VaultStore:
         gen: int | None = None,
         max_columns: Sequence[str] = (),
         tag: str | None = None,
+        buckets: Buckets | None = None,
     ) -> Committed:
         """Write the rows of one load and commit them atomically by rename.
 
@@ -314,7 +361,7 @@ class VaultStore:
         observed = Observation(f"append_{target}_{batch_no}_{uuid.uuid4().hex[:8]}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         metrics += [F.max(F.col(c)).cast("string").alias(f"max_{c}") for c in max_columns]
-        rows.observe(observed, *metrics).write.parquet(staging)
+        self._write(rows.observe(observed, *metrics), staging, buckets)
         values = observed.get
         count = int(values.get("rows", 0) or 0)
         stats = {"rows": count, "max": {c: values.get(f"max_{c}") for c in max_columns}, "tag": tag}
@@ -335,6 +382,21 @@ class VaultStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(path)
 
+    def read_dealt(self, target: str, gen: int | None = None) -> DataFrame | None:
+        """All stored rows by their buckets; None if not every load has the same ones.
+
+        One scan covers all loads. A union of one scan per load would not do:
+        Spark 4.1 takes it for dealt out by key, but joins its columnar scans end to end.
+        """
+        gen = self.generation(target) if gen is None else gen
+        if gen is None or self._merged(target, gen)["loads"]:
+            return None
+        path = self._gen_path(target, gen)
+        found = {self._buckets_of(f"{path}/{LOAD_COLUMN}={b}") for b in self._loads_apart(target, gen)}
+        if len(found) != 1 or None in found:
+            return None
+        return self._read_buckets(path, self.schema(target, gen), found.pop())
+
     # -- compaction -----------------------------------------------------------
     def data_files(self, target: str) -> int:
         """How many data files a reader of the whole target opens."""
@@ -389,15 +451,16 @@ class VaultStore:
     def _current_path(self, target: str, batch_no: int, gen: int) -> str:
         return f"{self._gen_path(target, gen)}/_current/{LOAD_COLUMN}={batch_no}"
 
-    def read_current(self, target: str, batch_no: int, gen: int | None = None) -> DataFrame | None:
-        """The latest row per key as of load ``batch_no``, if it was written."""
+    def read_current(self, target: str, batch_no: int, gen: int | None = None, dealt: bool = False) -> DataFrame | None:
+        """The latest row per key as of load ``batch_no``, if it was written; ``dealt`` reads it by its buckets."""
         gen = self.generation(target) if gen is None else gen
         if gen is None:
             return None
         path = self._current_path(target, batch_no, gen)
         if not self._exists(f"{path}/_SUCCESS"):
             return None
-        return self.spark.read.parquet(path)
+        rows, buckets = self.spark.read.parquet(path), self._buckets_of(path) if dealt else None
+        return rows if buckets is None else self._read_buckets(path, rows.schema, buckets)
 
     def latest_state(self, target: str, gen: int | None = None) -> DataFrame | None:
         """The latest row per key after the last load; None if it was not kept.
@@ -411,14 +474,16 @@ class VaultStore:
                 return state
         return None
 
-    def write_current(self, target: str, batch_no: int, rows: DataFrame, gen: int | None = None) -> None:
+    def write_current(
+        self, target: str, batch_no: int, rows: DataFrame, gen: int | None = None, buckets: Buckets | None = None
+    ) -> None:
         """Commit the latest row per key as of load ``batch_no`` (staging folder, then rename)."""
         gen = self.generation(target) if gen is None else gen
         final = self._current_path(target, batch_no, gen)
         if self._exists(final):
             return
         staging = f"{self.target_path(target)}/_staging/{uuid.uuid4().hex}"
-        rows.write.parquet(staging)
+        self._write(rows, staging, buckets)
         self._fs.mkdirs(self._Path(f"{self._gen_path(target, gen)}/_current"))
         if not self._commit_folder(staging, final):
             return
