@@ -1,9 +1,11 @@
 """Snapshots dealt out once: same stored rows as target by target, and no second shuffle."""
 
+import pytest
+
 from vaultline.jobs.common import open_vault
 from vaultline.operators.clock import timestamp_literal
 from vaultline.plans import dealing, loading
-from vaultline.plans.model import BY_NAME, rows_to_append
+from vaultline.plans.model import BY_NAME, current_state, rows_to_append
 
 NAMES = ["order_line_link", "order_line_sat_history", "order_line_link_esat_history", "phone_msat_history"]
 
@@ -34,3 +36,49 @@ def test_dealt_loads_store_the_same_rows_without_another_shuffle(spark, small, m
                 assert "ENSURE_REQUIREMENTS" not in rows._jdf.queryExecution().executedPlan().toString(), name
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """Plans of all frames of appended rows and kept states, made without broadcasts, and snapshots in many buckets."""
+    monkeypatch.setattr(dealing, "BUCKET_BYTES", 8 << 10)
+    made = []
+
+    def watched(build):
+        def run(*args, **kwargs):
+            rows = build(*args, **kwargs)
+            rows.collect()
+            made.append(rows._jdf.queryExecution().executedPlan().toString())
+            return rows
+
+        return run
+
+    for name in ("rows_to_append", "current_state"):
+        monkeypatch.setattr(loading, name, watched(getattr(loading, name)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield made
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_state_is_carried_forward_without_a_shuffle(spark, small, plans):
+    vault = open_vault(spark, small, ["order_line_link_esat_history"], name="carried")
+    loading.run(vault, upto=2)
+    loading.load_next_batch(vault)
+    assert len(plans) == 5  # three loads, two states
+    assert not [p for p in plans if "ENSURE_REQUIREMENTS" in p]
+    t = BY_NAME["order_line_link_esat_history"]
+    state = vault.store.read_current(t.name, 3)
+    expected = current_state(t, vault.store.read(t.name))
+    assert state.count() == expected.count() > 0
+    assert state.exceptAll(expected).isEmpty()
+
+
+def test_snapshots_are_sent_without_their_hash_key(spark, small, monkeypatch):
+    monkeypatch.setattr(dealing, "BUCKET_BYTES", 8 << 10)
+    vault = open_vault(spark, small, NAMES[:1], name="keys-after-shuffle")
+    with loading.dealt_snapshots(vault) as snapshots:
+        (stage,) = snapshots.stages(BY_NAME[NAMES[0]], 1)
+        plan = stage._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan[plan.index("Exchange hashpartitioning"):plan.index("== Initial Plan ==")]
+    assert "AS hk_order_line" in plan and "AS hk_order_line" not in shuffled

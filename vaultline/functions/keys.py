@@ -100,7 +100,7 @@ def surrogate_key(
     """
     null_token = config.key_null if null_token is None else null_token
     joined, empty = joined_key_text(fields, schema, config)
-    text = F.nullif(joined, F.lit(empty))
+    text = F.when(joined != F.lit(empty), joined)
     if null_token:
         text = F.when(text.isNotNull(), joined_key_text(fields, schema, config, null_token)[0])
     return F.coalesce(F.unhex(F.md5(text)), zero_key(config))

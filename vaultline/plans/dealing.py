@@ -82,20 +82,21 @@ class DealtSnapshots:
                 frame.count()  # Spark plans with the buckets of a kept table only once it is there.
                 self._frames[key] = frame
             frame = self._frames[key]
-        # Keys of other hubs are hashed after the shuffle: hashes do not compress.
+        # Keys of other hubs are hashed after the shuffle too.
         others = {k: surrogate_key(list(fields), frame.schema, self._config)
                   for k, fields in target.hash_keys.items() if k != target.hk}
         return [frame.withColumns(others) if others else frame]
 
     def _deal(self, source: str, hk: str, batch_no: int, count: int) -> DataFrame:
         users = self._users(source, hk)
-        staged = stage(self._extracts.batch(source, batch_no), derived=metadata(self._config),
-                       hashed={hk: users[0].hash_keys[hk]}, config=self._config)
-        needed = {hk, self._config.ldts, self._config.source}
+        staged = stage(self._extracts.batch(source, batch_no), derived=metadata(self._config), config=self._config)
+        needed = {self._config.ldts, self._config.source}
         for t in users:
             needed |= {*t.payload_for(batch_no), *t.member_keys, *(f for fields in t.hash_keys.values() for f in fields)}
-        columns = [c for c in staged.columns if c in needed]
-        return staged.select(*columns).repartition(count, hk).persist(StorageLevel.DISK_ONLY)
+        rows = staged.select(*[c for c in staged.columns if c in needed])
+        # Rows are sent with their business key alone and hashed again on arrival: hashes do not compress.
+        key = surrogate_key(list(users[0].hash_keys[hk]), rows.schema, self._config)
+        return rows.repartition(count, key).withColumn(hk, key).persist(StorageLevel.DISK_ONLY)
 
     def loaded(self, target: Target, batch_no: int) -> None:
         """A target is done with a batch; the snapshot goes when it was the last one."""

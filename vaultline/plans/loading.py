@@ -26,7 +26,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.config import DEFAULT, VaultConfig
@@ -46,6 +46,9 @@ T_ = TypeVar("T_")
 
 _LOG = logging.getLogger(__name__)
 
+#: Up to how many stored rows per row of the kept state the whole history is ranked instead of state and new loads.
+HISTORY_PER_STATE = 4
+
 # Called with their vault after loads were committed to its store or a rebuild
 # was published, for example to re-register published views. Keyed by store root.
 _AFTER_LOADS: dict[str, list[tuple["Vault", Callable[["Vault"], None]]]] = {}
@@ -158,27 +161,37 @@ def load_target(
     expected = next((b for b in batches if b > ready and not skipped(target, b, catalog)), None)
     if expected != batch_no:
         raise OutOfOrderLoad(f"{target.name}: batch {batch_no} offered, next is {expected}")
-    existing = store.read(target.name, gen=gen)
     if as_of is None and target.wall_clock:
         clock = wall_clock()
     else:
         clock = timestamp_literal(as_of or clock_of(target, batch_no, catalog))
     buckets = None if snapshots is None else snapshots.buckets(target)
-    stages = stages_of(vault, target, batch_no) if buckets is None else snapshots.stages(target, batch_no)
-    mark = known_mark(store, target, existing, vault.config, gen)
-    rows, is_latest = recent_rows(vault, target, existing, gen)
-    delta = rows_to_append(target, stages, rows, clock, vault.config, batch_no, mark, rows if is_latest else None)
+    delta = _delta(vault, target, batch_no, clock, gen, snapshots)
     committed = store.append(target.name, batch_no, delta, gen, max_columns=[vault.config.ldts], buckets=buckets)
     if keep and committed.applied:
         keep_state(vault, target, gen, buckets)
     return replace(committed, seconds=time.monotonic() - began)
 
 
+def _delta(
+    vault: Vault, target: Target, batch_no: int, clock: Column, gen: int | None = None, snapshots: DealtSnapshots | None = None
+) -> DataFrame:
+    """The rows that loading one batch appends to what a target holds now."""
+    existing = vault.store.read(target.name, gen=gen)
+    dealt = snapshots is not None and snapshots.buckets(target) is not None
+    stages = snapshots.stages(target, batch_no) if dealt else stages_of(vault, target, batch_no)
+    mark = known_mark(vault.store, target, existing, vault.config, gen)
+    rows, is_latest = recent_rows(vault, target, existing, gen)
+    return rows_to_append(target, stages, rows, clock, vault.config, batch_no, mark, rows if is_latest else None)
+
+
 def recent_rows(vault: Vault, target: Target, existing: DataFrame | None, gen: int | None = None) -> tuple[DataFrame | None, bool]:
     """Stored rows that hold the latest one of every key, and whether they hold no others.
 
     These are the newest kept state and the rows of the loads after it, or the
-    whole history if no state was kept.
+    whole history if no state was kept. State and loads must be shuffled to be
+    ranked together, a history stored in buckets need not; so that is taken while
+    it is at most ``HISTORY_PER_STATE`` times as long as the state.
     """
     if existing is None:
         return None, False
@@ -188,6 +201,11 @@ def recent_rows(vault: Vault, target: Target, existing: DataFrame | None, gen: i
     for b in reversed(vault.store.loads(target.name, gen)):
         state = vault.store.read_current(target.name, b, gen, dealt=not newer)
         if state is not None:
+            dealt = vault.store.read_dealt(target.name, gen) if newer else None
+            if dealt is not None:
+                held = sum(vault.store.count_load(target.name, n, gen) for n in vault.store.loads(target.name, gen))
+                if held <= HISTORY_PER_STATE * state.count():
+                    return dealt, False
             return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), newer, state), not newer
         if vault.store.count_load(target.name, b, gen):
             newer.append(vault.store.read_load(target.name, b, gen))
