@@ -74,6 +74,15 @@ def test_a_state_is_carried_forward_without_a_shuffle(spark, small, plans):
     assert state.exceptAll(expected).isEmpty()
 
 
+def test_a_rerun_compares_dealt_rows(spark, small, plans):
+    vault = open_vault(spark, small, NAMES[:3], name="rerun-dealt")
+    loading.run(vault, upto=2)
+    plans.clear()
+    assert [r.rows_appended for r in loading.rerun_counts(vault, 2).collect()] == [0, 0, 0]
+    assert len(plans) == 3
+    assert not [p for p in plans if "ENSURE_REQUIREMENTS" in p]
+
+
 def test_snapshots_are_sent_without_their_hash_key(spark, small, monkeypatch):
     monkeypatch.setattr(dealing, "BUCKET_BYTES", 8 << 10)
     vault = open_vault(spark, small, NAMES[:1], name="keys-after-shuffle")

@@ -383,12 +383,11 @@ def rerun_counts(vault: Vault, batch_no: int) -> DataFrame:
     def count(t: Target) -> tuple[str, int]:
         if skipped(t, batch_no, catalog):
             return (t.name, 0)
-        existing = vault.store.read(t.name)
         clock = timestamp_literal(clock_of(t, batch_no, catalog))
-        delta = rows_to_append(t, stages_of(vault, t, batch_no), existing, clock, vault.config, batch_no)
-        return (t.name, delta.count())
+        return (t.name, _delta(vault, t, batch_no, clock, snapshots=snapshots).count())
 
-    rows = in_parallel([(lambda t=t: count(t)) for t in vault.targets], vault.parallelism)
+    with dealt_snapshots(vault) as snapshots:
+        rows = in_parallel([(lambda t=t: count(t)) for t in vault.targets], vault.parallelism)
     return vault.spark.createDataFrame(rows, "target string, rows_appended bigint")
 
 
