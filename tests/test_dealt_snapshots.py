@@ -91,3 +91,11 @@ def test_snapshots_are_sent_without_their_hash_key(spark, small, monkeypatch):
         plan = stage._jdf.queryExecution().executedPlan().toString()
     shuffled = plan[plan.index("Exchange hashpartitioning"):plan.index("== Initial Plan ==")]
     assert "AS hk_order_line" in plan and "AS hk_order_line" not in shuffled
+
+
+def test_members_meet_their_stored_rows_without_a_shuffle(spark, small, plans, monkeypatch):
+    monkeypatch.setattr(dealing, "BUCKET_BYTES", 1 << 10)
+    vault = open_vault(spark, small, ["phone_msat_history"], name="members")
+    loading.run(vault, upto=2)
+    assert len(plans) == 3  # two loads, one state
+    assert not [p for p in plans if "ENSURE_REQUIREMENTS" in p]

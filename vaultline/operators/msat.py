@@ -14,22 +14,20 @@ The stage must therefore be a **full snapshot**: a partial or empty extract
 would mark every missing member as deleted. There is no high-water mark.
 Member keys match null-safely, so a NULL member key is a member of its own.
 
-Plan: the distinct staged rows meet the latest stored row per member in a
-null-safe left join (a hot member on the staged side is split by adaptive
-skew handling), and live members are anti-joined to the distinct staged
-member keys, which partial aggregation reduces before the shuffle.
+Plan: the distinct staged rows and the latest stored row per member are brought
+together by one window over the member. NULL keys group together, and where both
+sides are dealt out by the parent key already, no row is shuffled again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.config import DEFAULT, VaultConfig
 from vaultline.operators.clock import wall_clock
-from vaultline.operators.ranking import null_safe_on
 from vaultline.operators.sat import latest_versions, with_hashdiff
 
 
@@ -68,30 +66,19 @@ def msat(
         latest = latest_versions(
             existing.select(*out_cols, is_deleted), keys, hashdiff_name, config, deleted_first=True
         )
-    # Inserts: each distinct staged row against its member's latest stored row.
-    s = staged.alias("s")
-    p = latest.select(
-        *[F.col(k) for k in keys],
-        F.col(hashdiff_name).alias("__p_hd"),
-        F.col(config.ldts).alias("__p_ldts"),
-        F.coalesce(F.col(is_deleted), F.lit(False)).alias("__p_deleted"),
-        F.lit(True).alias("__p"),
-    ).alias("p")
-    compared = s.join(p, null_safe_on(s, p, keys), "left")
-    changed = (F.col(f"s.{config.ldts}") > F.col("__p_ldts")) & (
-        F.col("__p_deleted") | (F.col(f"s.{hashdiff_name}") != F.col("__p_hd"))
+    stored = latest.select(*keys, F.struct(*out_cols, F.coalesce(is_deleted, F.lit(False)).alias(is_deleted)).alias("p"))
+    rows = staged.select(*keys, F.struct(*out_cols).alias("s")).unionByName(stored, allowMissingColumns=True)
+    member = Window.partitionBy(*keys)
+    met = rows.withColumns({
+        "p": F.first("p", ignorenulls=True).over(member),
+        "present": F.count("s").over(member) > 0,
+    })
+    p_hd, p_deleted = F.col(f"p.{hashdiff_name}"), F.col(f"p.{is_deleted}")
+    changed = (F.col(f"s.{config.ldts}") > F.col(f"p.{config.ldts}")) & (p_deleted | (F.col(f"s.{hashdiff_name}") != p_hd))
+    # Inserts: staged rows that are new to their member. Tombstones: live members with no staged row.
+    insert = F.col("s").isNotNull() & (F.col("p").isNull() | p_hd.isNull() | changed)
+    gone = ~F.col("present") & ~p_deleted
+    return met.filter(insert | gone).select(
+        *[F.when(gone, as_of if c == config.ldts else F.col(f"p.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in out_cols],
+        gone.alias(is_deleted),
     )
-    keep = F.col("__p").isNull() | F.col("__p_hd").isNull() | changed
-    inserts = compared.filter(keep).select(*[F.col(f"s.{c}").alias(c) for c in out_cols])
-    inserts = inserts.withColumn(is_deleted, F.lit(False))
-
-    # Tombstones: live members with no staged row; staged keys are reduced first.
-    present = staged.select(*keys).distinct()
-    live = latest.filter(~F.coalesce(F.col(is_deleted), F.lit(False))).alias("l")
-    staged_keys = present.alias("k")
-    missing = live.join(staged_keys, null_safe_on(live, staged_keys, keys), "left_anti")
-    tombstones = missing.select(
-        *[as_of.alias(c) if c == config.ldts else F.col(c) for c in out_cols],
-        F.lit(True).alias(is_deleted),
-    )
-    return inserts.unionByName(tombstones)

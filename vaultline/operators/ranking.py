@@ -22,15 +22,6 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return df.withColumn(_RANK, F.row_number().over(window)).filter(F.col(_RANK) == 1).drop(_RANK)
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition matching ``keys`` with ``<=>`` so NULL members match each other."""
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def latest_after_each_load(
     history: DataFrame,
     keys: Sequence[str],

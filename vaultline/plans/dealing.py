@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import threading
 from collections import Counter
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vaultline.config import VaultConfig
 from vaultline.functions.keys import surrogate_key
+from vaultline.operators.ranking import top_per_key
 from vaultline.operators.staging import stage
 from vaultline.plans.model import Target, metadata
 from vaultline.sources.extracts import ExtractDir
@@ -28,11 +31,9 @@ BUCKET_BYTES = 16 << 20
 def is_dealt(target: Target) -> bool:
     """Whether a target takes dealt snapshots.
 
-    Targets of several sources do not: of all their rows few are left per key, so
-    these are reduced before the shuffle. Columns of a target's own are staged for it alone.
+    Columns of a target's own are staged for it alone.
     """
-    own = target.derived or target.keys or target.hash_inputs
-    return not own and len(target.sources) == 1
+    return not (target.derived or target.keys or target.hash_inputs)
 
 
 class DealtSnapshots:
@@ -44,8 +45,8 @@ class DealtSnapshots:
     def __init__(self, extracts: ExtractDir, targets: tuple[Target, ...], config: VaultConfig, keep: bool = False):
         self._extracts, self._config, self._keep = extracts, config, keep
         self._targets = [t for t in targets if is_dealt(t)]
-        self._frames: dict[tuple[str, str, int], DataFrame] = {}
-        self._turns: dict[tuple[str, str, int], threading.Lock] = {}
+        self._frames: dict[tuple[tuple[str, ...], str, int], DataFrame] = {}
+        self._turns: dict[tuple[tuple[str, ...], str, int], threading.Lock] = {}
         self._done: Counter = Counter()
         self._buckets: dict[str, Buckets] = {}
         self._lock = threading.Lock()
@@ -56,8 +57,8 @@ class DealtSnapshots:
     def __exit__(self, *_) -> None:
         self.close()
 
-    def _users(self, source: str, hk: str) -> list[Target]:
-        return [t for t in self._targets if t.hk == hk and source in t.sources]
+    def _users(self, sources: tuple[str, ...], hk: str) -> list[Target]:
+        return [t for t in self._targets if t.hk == hk and t.sources == sources]
 
     def buckets(self, target: Target) -> Buckets | None:
         """How the rows of a target are dealt out; None if they are not."""
@@ -71,9 +72,9 @@ class DealtSnapshots:
             return self._buckets[target.hk]
 
     def stages(self, target: Target, batch_no: int) -> list[DataFrame]:
-        """The stages of one batch for a target, each dealt out by the target's hash key."""
+        """The stage of one batch for a target, dealt out by the target's hash key; it holds the rows of all its sources."""
         count = self.buckets(target).count
-        key = (target.sources[0], target.hk, batch_no)
+        key = (target.sources, target.hk, batch_no)
         with self._lock:
             turn = self._turns.setdefault(key, threading.Lock())
         with turn:
@@ -87,13 +88,16 @@ class DealtSnapshots:
                   for k, fields in target.hash_keys.items() if k != target.hk}
         return [frame.withColumns(others) if others else frame]
 
-    def _deal(self, source: str, hk: str, batch_no: int, count: int) -> DataFrame:
-        users = self._users(source, hk)
-        staged = stage(self._extracts.batch(source, batch_no), derived=metadata(self._config), config=self._config)
+    def _deal(self, sources: tuple[str, ...], hk: str, batch_no: int, count: int) -> DataFrame:
+        users = self._users(sources, hk)
         needed = {self._config.ldts, self._config.source}
         for t in users:
             needed |= {*t.payload_for(batch_no), *t.member_keys, *(f for fields in t.hash_keys.values() for f in fields)}
-        rows = staged.select(*[c for c in staged.columns if c in needed])
+        parts = [stage(self._extracts.batch(s, batch_no), derived=metadata(self._config), config=self._config) for s in sources]
+        rows = reduce(DataFrame.unionByName, [p.select(*[c for c in p.columns if c in needed]) for p in parts])
+        if len(sources) > 1:
+            # Such targets take the first sighting of a key, so few rows are left of many.
+            rows = top_per_key(rows, users[0].hash_keys[hk], [F.col(self._config.ldts).asc_nulls_last(), F.col(self._config.source).asc_nulls_last()])
         # Rows are sent with their business key alone and hashed again on arrival: hashes do not compress.
         key = surrogate_key(list(users[0].hash_keys[hk]), rows.schema, self._config)
         return rows.repartition(count, key).withColumn(hk, key).persist(StorageLevel.DISK_ONLY)
@@ -102,14 +106,13 @@ class DealtSnapshots:
         """A target is done with a batch; the snapshot goes when it was the last one."""
         if self._keep or not is_dealt(target):
             return
-        for source in target.sources:
-            key = (source, target.hk, batch_no)
-            with self._lock:
-                self._done[key] += 1
-                last = self._done[key] == len(self._users(source, target.hk))
-                frame = self._frames.pop(key, None) if last else None
-            if frame is not None:
-                frame.unpersist()
+        key = (target.sources, target.hk, batch_no)
+        with self._lock:
+            self._done[key] += 1
+            last = self._done[key] == len(self._users(target.sources, target.hk))
+            frame = self._frames.pop(key, None) if last else None
+        if frame is not None:
+            frame.unpersist()
 
     def close(self) -> None:
         with self._lock:
