@@ -99,3 +99,13 @@ def test_members_meet_their_stored_rows_without_a_shuffle(spark, small, plans, m
     loading.run(vault, upto=2)
     assert len(plans) == 3  # two loads, one state
     assert not [p for p in plans if "ENSURE_REQUIREMENTS" in p]
+
+
+def test_views_bring_hubs_of_several_sources_and_effectivity_together_unshuffled(spark, small, plans):
+    from vaultline.jobs.business import live_customers, live_orders
+
+    vault = open_vault(spark, small, ["customer_hub", "customer_esat_history", "order_hub", "order_esat_history"], name="live")
+    loading.run(vault, upto=2)
+    for view in (live_customers(vault), live_orders(vault)):
+        assert view.count() > 1
+        assert "ENSURE_REQUIREMENTS" not in view._jdf.queryExecution().executedPlan().toString()

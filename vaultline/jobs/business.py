@@ -18,7 +18,7 @@ from vaultline.functions.keys import zero_key
 from vaultline.jobs.common import loaded_vault, open_vault, stored
 from vaultline.operators.business import HubRef, business_hub, business_link, business_sat
 from vaultline.operators.ranking import latest_after_each_load
-from vaultline.plans.loading import Vault, after_loads, run
+from vaultline.plans.loading import Vault, after_loads, recent_rows, run
 from vaultline.plans.snapshots import write_copies
 from vaultline.sources.store import LOAD_COLUMN, VaultStore
 
@@ -26,12 +26,19 @@ CUSTOMER_PAYLOAD = ["full_name", "email", "segment", "credit_limit", "birth_date
 
 
 def latest_rows(vault: Vault, name: str) -> tuple[DataFrame, bool]:
-    """A satellite's latest row per key if the vault keeps it, else its history.
+    """Stored rows of a satellite that hold the latest one of every key.
 
-    The flag says which of the two was returned.
+    The flag says whether they hold no others. They are read by their buckets where
+    the store has them, so views bring them together with their hub or link unshuffled.
     """
-    state = vault.store.latest_state(name)
-    return (state, True) if state is not None else (stored(vault, name), False)
+    rows, is_latest = recent_rows(vault, next(t for t in vault.targets if t.name == name), vault.store.read(name))
+    return (stored(vault, name), False) if rows is None else (rows, is_latest)
+
+
+def _keys(vault: Vault, name: str) -> DataFrame:
+    """A stored hub or link, by its buckets where the store has them."""
+    dealt = vault.store.read_dealt(name)
+    return stored(vault, name) if dealt is None else dealt
 
 
 def _attributes(vault: Vault, parent: DataFrame, name: str, hk: str, **members) -> DataFrame:
@@ -41,7 +48,7 @@ def _attributes(vault: Vault, parent: DataFrame, name: str, hk: str, **members)
 
 def _live_hub(vault: Vault, hub: str, esat: str, hk: str, **keys) -> DataFrame:
     rows, is_latest = latest_rows(vault, esat)
-    return business_hub(stored(vault, hub), rows, hk, config=vault.config, esat_is_latest=is_latest, **keys)
+    return business_hub(_keys(vault, hub), rows, hk, config=vault.config, esat_is_latest=is_latest, **keys)
 
 
 def live_customers(vault: Vault) -> DataFrame:
@@ -69,7 +76,7 @@ def live_accounts(vault: Vault) -> DataFrame:
 
 def _live_link(vault: Vault, link: str, esat: str, hk: str, hubs) -> DataFrame:
     rows, is_latest = latest_rows(vault, esat)
-    return business_link(stored(vault, link), rows, hk, hubs, config=vault.config, esat_is_latest=is_latest)
+    return business_link(_keys(vault, link), rows, hk, hubs, config=vault.config, esat_is_latest=is_latest)
 
 
 def customer_attributes(vault: Vault) -> DataFrame:
