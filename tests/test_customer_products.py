@@ -213,6 +213,8 @@ def test_metrics_add_up_and_stay(spark, small, tmp_path):
 def test_dated_copies_stay_and_are_replaced(spark, small, tmp_path):
     counts = {(r.view_name, r.batch_no): r for r in business.current_state_copies(spark, small, root=str(tmp_path)).collect()}
     assert len(counts) == 64
+    store = VaultStore(spark, str(tmp_path))
+    assert [store.read_current("order_esat_history", b) is not None for b in (6, 7, 8)] == [False, False, True]
     copies = VaultStore(spark, f"{tmp_path}/_copies")
     dates = [str(counts[("current_customer_attributes", b)].snapshot_date) for b in range(1, 9)]
     for _ in range(2):

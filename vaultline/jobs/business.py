@@ -9,6 +9,7 @@ functions load exactly the targets a view needs and return it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -290,7 +291,9 @@ def current_state_copies(spark: SparkSession, source_dir: str, root: str | None
     views = {name: build for name, (build, _) in VIEWS.items()}
     batches = vault.batches(catalog)
     for batch_no in batches:
-        if any(c.applied for c in run(vault, upto=batch_no)) or batch_no == batches[-1]:
+        # States are for the next run over a lasting vault; the views of nights caught up with are read from the loads.
+        night = replace(vault, keep_current=root is not None and batch_no == batches[-1])
+        if any(c.applied for c in run(night, upto=batch_no)) or batch_no == batches[-1]:
             date = max(i.loaded_at for (b, _), i in catalog.items() if b == batch_no)[:10]
             counts += [(view, batch_no, date, rows) for view, rows in write_copies(vault, views, copies, date).items()]
     return (spark.createDataFrame(counts, "view_name string, batch_no int, snapshot_date string, rows long")
